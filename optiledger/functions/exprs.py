@@ -16,8 +16,14 @@ from optiledger.schema import (
     TRANSACTION_TYPES,
 )
 
-CENT = F.lit(Decimal("0.01"))
-HUNDRED = F.lit(Decimal("100.00"))
+
+
+def _cent() -> Column:
+    return F.lit(Decimal("0.01"))
+
+
+def _hundred() -> Column:
+    return F.lit(Decimal("100.00"))
 
 
 def col(c: str | Column) -> Column:
@@ -75,7 +81,7 @@ def _hundredths_to_money(c: Column) -> Column:
     ``x / 100`` rounded to 4 decimals equals ``x`` rounded to 2 decimals,
     shifted, so one exact rounding replaces a lossy division.
     """
-    return (F.round(c, 2) * CENT).cast(MONEY)
+    return (F.round(c, 2) * _cent()).cast(MONEY)
 
 
 def sub_total(price: str | Column = "unit_price", qty: str | Column = "quantity") -> Column:
@@ -93,7 +99,7 @@ def line_total(price: str | Column = "unit_price", qty: str | Column = "quantity
                rate: str | Column = "tax_rate") -> Column:
     """unit price x quantity x (1 + rate / 100), rounded half away from zero."""
     return _hundredths_to_money(
-        col(price) * col(qty).cast("decimal(10,0)") * (col(rate) + HUNDRED)
+        col(price) * col(qty).cast("decimal(10,0)") * (col(rate) + _hundred())
     )
 
 

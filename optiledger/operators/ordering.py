@@ -30,26 +30,26 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_gp_mid", F.monotonically_increasing_id())
     )
     ranged = cut_lineage(ranged)
-    part = (F.col("_mid").bitwiseAND(F.lit(~_LOW_BITS)))
+    part = (F.col("_gp_mid").bitwiseAND(F.lit(~_LOW_BITS)))
     counts = (
-        ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+        ranged.groupBy(part.alias("_gp_part")).agg(F.count(F.lit(1)).alias("_gp_n"))
         .withColumn(
-            "_offset",
+            "_gp_offset",
             F.coalesce(
-                F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("_gp_n").over(Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
-        .select("_part", "_offset")
+        .select("_gp_part", "_gp_offset")
     )
     return (
-        ranged.join(F.broadcast(counts), part == F.col("_part"))
-        .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + start)
+        ranged.join(F.broadcast(counts), part == F.col("_gp_part"))
+        .withColumn(name, (F.col("_gp_offset") + F.col("_gp_mid").bitwiseAND(F.lit(_LOW_BITS)) + start)
                     .cast("long"))
-        .drop("_mid", "_part", "_offset")
+        .drop("_gp_mid", "_gp_part", "_gp_offset")
     )
 
 
