@@ -19,6 +19,7 @@ from optiledger.functions.exprs import dec, line_total, tax_rate_for_type
 from optiledger.operators.admission import ordered_admission
 from optiledger.operators.ids import assign_ids
 from optiledger.plans.ledger import basket_lines
+from optiledger.sources.storage import cut_lineage
 from optiledger.schema import MONEY, PAYMENT_MAX, PAYMENT_MIN, REPAIR_MAX, REPAIR_MIN, SCHEMAS
 from optiledger.sources.tables import Tables
 
@@ -224,6 +225,7 @@ def checkout(db: Tables, baskets: DataFrame, **admission) -> WriteResult:
          & (F.col("_rx_customer").isNull() | (F.col("_rx_customer") != F.col("customer_id"))),
          "prescription of another customer"),
     ])
+    v = cut_lineage(v)
     ok = v.where(F.col("reason").isNull()).select("seq", "customer_id", "staff_id",
                                                   "submitted_at", "prescription_id")
     headers = assign_ids(ok, [F.col("seq")], db.shop_transactions, "transaction_id",
