@@ -170,9 +170,9 @@ def replace_product_materials(db: Tables, requests: DataFrame) -> WriteResult:
     req = reject(req, [(F.col("product_type_id").isNull(), "unknown product"),
                        (~F.col("product_type_id").isin(1, 2), "not a frame or sunglasses")])
     ok = last_per_key(req.where(F.col("reason").isNull()), ["product_id"])
-    ids = F.filter(F.transform(F.split(F.coalesce("material_ids", F.lit("")), ","), F.trim),
+    ids = F.filter(F.transform(F.split(F.coalesce("material_ids", F.lit("")), ","), lambda x: F.trim(x)),
                    lambda x: x != "")
-    parts = F.transform(F.split(F.col("component_parts"), ","), F.trim)
+    parts = F.transform(F.split(F.col("component_parts"), ","), lambda x: F.trim(x))
     new = ok.select("seq", "product_id", F.posexplode(ids).alias("_pos", "_mid"),
                     parts.alias("_parts"))
     new = new.select(
