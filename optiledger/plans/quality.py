@@ -145,6 +145,8 @@ def check_unique(db: Tables) -> DataFrame:
     """Every key value held by two or more stored rows; text ignores case, NULLs never collide.
 
     Serials must be unique only among non-frame rows (frame models may repeat).
+    ``key_value`` shows the stored text; where stored spellings differ only in
+    case, the smallest spelling is shown.
     """
     parts = []
     for t, keys in UNIQUE_KEYS.items():
@@ -153,13 +155,15 @@ def check_unique(db: Tables) -> DataFrame:
             d = df
             if t == "product_spec" and name == "model_or_serial":
                 d = d.where(F.col("spec_kind") != "FRAME")
-            parts_txt = [F.lower(F.col(c)) if df.schema[c].dataType.typeName() == "string"
-                         else F.col(c).cast("string") for c in cols]
+            lowered = [F.lower(F.col(c)) if df.schema[c].dataType.typeName() == "string"
+                       else F.col(c).cast("string") for c in cols]
+            shown = [F.col(c).cast("string") for c in cols]
             for c in cols:
                 d = d.where(F.col(c).isNotNull())
             parts.append(
-                d.groupBy(F.concat_ws("|", *parts_txt).alias("key_value"))
-                .agg(F.count(F.lit(1)).alias("occurrences"))
+                d.groupBy(F.concat_ws("|", *lowered).alias("_k"))
+                .agg(F.count(F.lit(1)).alias("occurrences"),
+                     F.min(F.concat_ws("|", *shown)).alias("key_value"))
                 .where(F.col("occurrences") > 1)
                 .select(F.lit(t).alias("table_name"), F.lit(name).alias("key_name"),
                         "key_value", "occurrences"))

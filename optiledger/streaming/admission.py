@@ -19,7 +19,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -91,15 +91,21 @@ def _admit(requests: DataFrame, opening: DataFrame, key: str, order: list[str],
         GroupStateTimeout.NoTimeout)
 
 
+def malformed_requests(requests: DataFrame) -> Column:
+    """Request rows that cannot be decided: no seq, transaction or request time."""
+    return (F.col("seq").isNull() | F.col("transaction_id").isNull()
+            | F.col("requested_at").isNull())
+
+
 def payment_decisions(requests: DataFrame, balances: DataFrame) -> DataFrame:
     """Streaming decisions of payment requests against opening balances.
 
-    Malformed rows (no seq or no transaction) are left to the caller's
-    quarantine; here they are dropped.
+    Malformed rows (see :func:`malformed_requests`) are not decided; the
+    stream job writes them to a quarantine table.
     """
     amt = F.col("amount_paid")
     valid = amt.isNotNull() & (amt >= dec(PAYMENT_MIN)) & (amt <= dec(PAYMENT_MAX))
-    req = (requests.where(F.col("seq").isNotNull() & F.col("transaction_id").isNotNull())
+    req = (requests.where(~malformed_requests(requests))
            .dropDuplicates(["seq"])
            .withColumn("_u", F.when(valid, to_units(amt, 4))))
     opening = balances.select("transaction_id",

@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from optiledger.sources.storage import new_folder
 from optiledger.sources.tables import load_table
 from optiledger.streaming.admission import (
-    payment_decisions, read_stream, run_to_table, stock_decisions,
+    malformed_requests, payment_decisions, read_stream, run_to_table, stock_decisions,
 )
 from optiledger.streaming.daily_totals import daily_totals_stream, read_latest, run_daily_totals
 
 
 def stream_balances(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """Payment decisions; malformed request rows go to ``quarantine``."""
     work = work or new_folder(spark, "stream-balances")
-    decisions = payment_decisions(read_stream(spark, source, "payment_requests"),
-                                  load_table(spark, source, "shop_transactions"))
+    requests = read_stream(spark, source, "payment_requests")
+    run_to_table(requests.where(malformed_requests(requests)), f"{work}/quarantine",
+                 f"{work}/checkpoint-quarantine")
+    decisions = payment_decisions(requests, load_table(spark, source, "shop_transactions"))
     run_to_table(decisions, f"{work}/decisions", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/decisions")
 

@@ -34,7 +34,7 @@ def test_injected_faults_are_found(spark):
     rules = {(r.table_name, r.row_key, r.rule) for r in quality.check_rules(db).collect()}
     assert ("staff", 1, "salary") in rules
     unique = {(r.key_name, r.key_value, r.occurrences) for r in quality.check_unique(db).collect()}
-    assert ("email", "c@x.example", 2) in unique
+    assert ("email", "C@X.EXAMPLE", 2) in unique
     refs = {(r.table_name, r.column_name, r.missing_value)
             for r in quality.check_references(db).collect()}
     assert ("prescription", "staff_id", 9) in refs and ("prescription", "customer_id", 1) in refs
