@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from optiledger.functions.exprs import blank, dec
 from optiledger.operators.ids import assign_ids
@@ -56,9 +55,13 @@ def measurements_out_of_range() -> Column:
 
 
 def last_per_key(df: DataFrame, key: list[str], order: str = "seq") -> DataFrame:
-    """The latest request per key: later requests overwrite earlier ones."""
-    return df.withColumn("_last", F.max(order).over(Window.partitionBy(*key))).where(
-        F.col(order) == F.col("_last")).drop("_last")
+    """The latest request per key: later requests overwrite earlier ones.
+
+    A grouped max (combined map-side) joined back on (key, seq), so a key
+    with many requests never sits in one window partition.
+    """
+    last = df.groupBy(*key).agg(F.max(order).alias(order))
+    return df.join(last, [*key, order], "left_semi")
 
 
 def first_claim(df: DataFrame, value: Column, owner: str, name: str) -> DataFrame:
@@ -328,8 +331,8 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: str, id_col: str,
     lk = F.lower(F.col(key))
     present = target.select(lk.alias("_k")).distinct()
     fresh = rows.withColumn("_k", lk).join(present, "_k", "left_anti")
-    fresh = fresh.withColumn("_first", F.min(order).over(Window.partitionBy("_k"))).where(
-        F.col(order) == F.col("_first")).drop("_first", "_k")
+    first = fresh.groupBy("_k").agg(F.min(order).alias(order))
+    fresh = fresh.join(first, ["_k", order], "left_semi").drop("_k")
     inserted = assign_ids(fresh.drop(id_col) if id_col in fresh.columns else fresh,
                           [F.col(order)], target, id_col, id_col)
     cols = target.columns

@@ -174,3 +174,53 @@ def prescription_labels_job(spark, source: str) -> DataFrame:
 
 def dimension_lists_job(spark, source: str) -> DataFrame:
     return dimension_lists(load_db(spark, source))
+
+
+def customer_profile(db: Tables, k: int = 5, keys: DataFrame | None = None) -> DataFrame:
+    """One row per customer for the detail page.
+
+    Holds the customer's fields, the registering staff member, the number of
+    prescriptions and the latest one, and the k latest sales and repairs as
+    a nested list (newest first). Each customer's list is cut to k rows per
+    task before the shuffle, so even the walk-in account carries only k
+    rows. The full prescription list is :func:`prescription_history`
+    narrowed to the same customers.
+    """
+    from pyspark.sql import Window
+
+    from optiledger.functions.exprs import transaction_type_name
+
+    c = db.customers
+    if keys is not None:
+        c = c.join(keys.select("customer_id").distinct(), "customer_id", "left_semi")
+    staff = db.staff.select(F.col("staff_id").alias("registered_by_staff_id"),
+                            full_name().alias("registered_by"))
+    rx = db.prescription.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("prescription_count"),
+        F.max_by("prescription_id", F.struct("date_of_prescription", "prescription_id"))
+        .alias("latest_prescription_id"),
+        F.max("date_of_prescription").alias("latest_prescription_date"))
+    w = Window.partitionBy("customer_id").orderBy(
+        F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").desc())
+    recent = (db.shop_transactions.where(F.col("transaction_type_id").isin(1, 2))
+              .withColumn("recency", F.row_number().over(w)).where(F.col("recency") <= k)
+              .groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct(
+                  "recency", "transaction_id", "transaction_date",
+                  transaction_type_name().alias("type_name"), "total_amount",
+                  "remaining_balance"))).alias("recent_transactions")))
+    return (c.join(staff, "registered_by_staff_id", "left").join(rx, "customer_id", "left")
+            .join(recent, "customer_id", "left")
+            .select("customer_id", "national_id", "first_name", "last_name", "mail_address",
+                    "insurance_info", "registered_by_staff_id", "registered_by",
+                    F.coalesce("prescription_count", F.lit(0).cast("long"))
+                    .alias("prescription_count"),
+                    "latest_prescription_id", "latest_prescription_date",
+                    F.coalesce("recent_transactions", F.array().cast(
+                        "array<struct<recency:int,transaction_id:bigint,"
+                        "transaction_date:timestamp_ntz,type_name:string,"
+                        "total_amount:decimal(19,4),remaining_balance:decimal(19,4)>>"))
+                    .alias("recent_transactions")))
+
+
+def customer_profile_job(spark, source: str) -> DataFrame:
+    return customer_profile(load_db(spark, source))

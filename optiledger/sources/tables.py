@@ -52,11 +52,20 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return type(a) is type(b) and a.simpleString() == b.simpleString()
 
 
+_CHECKED: dict[tuple[str, str], bool] = {}
+
+
 def load_table(spark: SparkSession, source: str, name: str, check: bool = True) -> DataFrame:
-    """Read one table with its declared schema."""
-    if check:
+    """Read one table with its declared schema.
+
+    The footer check runs once per application and table path; later reads
+    of the same path in the same application reuse the result.
+    """
+    path = table_path(source, name)
+    if check and (spark.sparkContext.applicationId, path) not in _CHECKED:
         check_stored_schema(spark, source, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+        _CHECKED[(spark.sparkContext.applicationId, path)] = True
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables(Mapping[str, DataFrame]):
