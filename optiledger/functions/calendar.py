@@ -15,21 +15,27 @@ from pyspark.sql import functions as F
 from optiledger.sources.tables import Tables
 
 
-def ledger_close(db: Tables) -> dt.datetime:
-    """The midnight after the latest transaction or payment timestamp.
+def ledger_span(db: Tables) -> tuple[dt.datetime, dt.datetime]:
+    """(earliest ledger timestamp, ledger close) from one aggregate over both tables.
 
-    One global max per table; Spark answers it from Parquet statistics
-    or a partial aggregate, never by moving rows.
+    The close is the midnight after the latest transaction or payment.
+    One global min and max per table; no rows move.
     """
-    latest = (
-        db.shop_transactions.select(F.max("transaction_date").alias("t"))
-        .unionByName(db.payment.select(F.max("payment_date").alias("t")))
-        .agg(F.max("t").alias("t"))
-        .first()["t"]
+    span = (
+        db.shop_transactions.select(F.col("transaction_date").alias("t"))
+        .unionByName(db.payment.select(F.col("payment_date").alias("t")))
+        .agg(F.min("t").alias("first"), F.max("t").alias("last"))
+        .first()
     )
-    if latest is None:
+    if span["last"] is None:
         raise ValueError("the ledger holds no dated transaction or payment")
-    return dt.datetime.combine(latest.date() + dt.timedelta(days=1), dt.time())
+    close = dt.datetime.combine(span["last"].date() + dt.timedelta(days=1), dt.time())
+    return span["first"], close
+
+
+def ledger_close(db: Tables) -> dt.datetime:
+    """The midnight after the latest transaction or payment timestamp."""
+    return ledger_span(db)[1]
 
 
 def add_months(day: dt.date, months: int) -> dt.date:

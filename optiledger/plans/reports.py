@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optiledger.functions.calendar import (
-    days_between, ledger_close, months_between, previous_month,
+    days_between, ledger_close, ledger_span, months_between, previous_month,
 )
 from optiledger.functions.exprs import (
     full_name, line_total, money_sum, product_type_name, sub_total, tax_amount, zero_money,
@@ -336,10 +336,7 @@ def daily_report_job(spark, source: str) -> DataFrame:
 def monthly_financial_report_job(spark, source: str) -> DataFrame:
     """Every month from the first ledger month to the close month."""
     db = load_db(spark, source)
-    close = ledger_close(db)
-    first = db.shop_transactions.agg(F.min("transaction_date")).first()[0]
-    first_pay = db.payment.agg(F.min("payment_date")).first()[0]
-    first = min(x for x in (first, first_pay, close) if x is not None)
+    first, close = ledger_span(db)
     return monthly_financial_report(db, months_between(first.date(), close.date()))
 
 

@@ -18,10 +18,14 @@ from optiledger.streaming.admission import (
 from optiledger.streaming.daily_totals import daily_totals_stream, read_latest, run_daily_totals
 
 
+# Files per micro-batch: bounds the rows one key's state update sorts at once.
+FILES_PER_BATCH = 64
+
+
 def stream_balances(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Payment decisions; malformed request rows go to ``quarantine``."""
     work = work or new_folder(spark, "stream-balances")
-    requests = read_stream(spark, source, "payment_requests")
+    requests = read_stream(spark, source, "payment_requests", FILES_PER_BATCH)
     run_to_table(requests.where(malformed_requests(requests)), f"{work}/quarantine",
                  f"{work}/checkpoint-quarantine")
     decisions = payment_decisions(requests, load_table(spark, source, "shop_transactions"))
@@ -31,7 +35,7 @@ def stream_balances(spark: SparkSession, source: str, work: str | None = None) -
 
 def stream_stock(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     work = work or new_folder(spark, "stream-stock")
-    decisions = stock_decisions(read_stream(spark, source, "baskets"),
+    decisions = stock_decisions(read_stream(spark, source, "baskets", FILES_PER_BATCH),
                                 load_table(spark, source, "product"))
     run_to_table(decisions, f"{work}/decisions", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/decisions")
@@ -39,7 +43,7 @@ def stream_stock(spark: SparkSession, source: str, work: str | None = None) -> D
 
 def stream_daily_totals(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     work = work or new_folder(spark, "stream-daily")
-    totals = daily_totals_stream(read_stream(spark, source, "shop_transactions"),
-                                 read_stream(spark, source, "payment"))
+    totals = daily_totals_stream(read_stream(spark, source, "shop_transactions", FILES_PER_BATCH),
+                                 read_stream(spark, source, "payment", FILES_PER_BATCH))
     run_daily_totals(totals, f"{work}/daily", f"{work}/checkpoint")
     return read_latest(spark, f"{work}/daily")

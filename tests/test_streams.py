@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from optiledger.plans import reports, writes
 from optiledger.sources.tables import load_db
-from optiledger.streaming import admission, daily_totals, jobs
+from optiledger.streaming import admission, jobs
 
 
 def _copy_split(src, dst, name, parts):
@@ -72,4 +72,3 @@ def test_stream_daily_totals_equals_batch_sums(spark, sf0001):
     assert joined.count() == 0
     summary = reports.daily_financial_summary(db).where(F.col("report_date").isNotNull())
     assert got.count() >= summary.count()
-    _ = daily_totals
