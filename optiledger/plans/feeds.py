@@ -24,15 +24,27 @@ def _feed(df: DataFrame, name: str, key: str, fields: list) -> DataFrame:
                      F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
 
 
+# Money fields written without trailing zeros ('7734.639', '100').
+MONEY_FIELDS = ("totalAmount", "remainingBalance")
+
+
+def _plain_numbers(json: F.Column, fields=MONEY_FIELDS) -> F.Column:
+    """Drop trailing zeros (and a bare decimal point) from the named number fields."""
+    names = "|".join(fields)
+    json = F.regexp_replace(json, rf'("(?:{names})":-?[0-9]+\.[0-9]*?)0+([,}}])', "$1$2")
+    return F.regexp_replace(json, rf'("(?:{names})":-?[0-9]+)\.([,}}])', "$1$2")
+
+
 def open_transactions_feed(db: Tables) -> DataFrame:
     p = pending_transactions(db)
-    return _feed(p, "open_transactions", "transaction_id", [
+    feed = _feed(p, "open_transactions", "transaction_id", [
         F.col("transaction_id").alias("transactionID"),
         F.col("total_amount").alias("totalAmount"),
         F.col("remaining_balance").alias("remainingBalance"),
         F.col("date_text").alias("transactionDate"),
         F.col("customer_name").alias("customerName"),
     ])
+    return feed.withColumn("json", _plain_numbers(F.col("json")))
 
 
 def prescriptions_feed(db: Tables) -> DataFrame:
