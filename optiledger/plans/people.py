@@ -119,11 +119,12 @@ def prescription_labels(db: Tables) -> DataFrame:
     )
 
 
-def dimension_lists(db: Tables) -> DataFrame:
+def dimension_lists(db: Tables, names: tuple[str, ...] | None = None) -> DataFrame:
     """Id and label lists for form pickers, each in its display order.
 
     Customers by first name, staff and product types by id, materials by
-    name, ties by id; the lists follow each other in that order. The sort is
+    name, ties by id; the lists follow each other in that order. ``names``
+    picks some of the lists ('customer', 'staff', 'product_type', 'material'). The sort is
     a distributed range sort, since the customer list grows with the ledger.
     """
     spark = db.spark
@@ -144,7 +145,11 @@ def dimension_lists(db: Tables) -> DataFrame:
         F.col("material_name").alias("label"),
         F.coalesce("description", F.lit("")).alias("description"),
         F.lit(3).alias("_list"), F.col("material_name").alias("_sort"))
-    allrows = customers.unionByName(staff).unionByName(types).unionByName(mats)
+    lists = {"customer": customers, "staff": staff, "product_type": types, "material": mats}
+    chosen = [df for n, df in lists.items() if names is None or n in names]
+    allrows = chosen[0]
+    for df in chosen[1:]:
+        allrows = allrows.unionByName(df)
     return allrows.orderBy("_list", F.col("_sort").asc_nulls_first(), "id").drop("_list", "_sort")
 
 

@@ -141,12 +141,13 @@ UNIQUE_KEYS: dict[str, list[tuple[str, list[str]]]] = {
 }
 
 
-def check_unique(db: Tables) -> DataFrame:
+def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
     """Every key value held by two or more stored rows; text ignores case, NULLs never collide.
 
     Serials must be unique only among non-frame rows (frame models may repeat).
     ``key_value`` shows the stored text; where stored spellings differ only in
-    case, the smallest spelling is shown.
+    case, the smallest spelling is shown. With ``nulls_equal`` a NULL key
+    part counts as a value, so rows with NULL keys collide with each other.
     """
     parts = []
     for t, keys in UNIQUE_KEYS.items():
@@ -158,8 +159,12 @@ def check_unique(db: Tables) -> DataFrame:
             lowered = [F.lower(F.col(c)) if df.schema[c].dataType.typeName() == "string"
                        else F.col(c).cast("string") for c in cols]
             shown = [F.col(c).cast("string") for c in cols]
-            for c in cols:
-                d = d.where(F.col(c).isNotNull())
+            if not nulls_equal:
+                for c in cols:
+                    d = d.where(F.col(c).isNotNull())
+            else:
+                lowered = [F.coalesce(x, F.lit("NULL")) for x in lowered]
+                shown = [F.coalesce(x, F.lit("NULL")) for x in shown]
             parts.append(
                 d.groupBy(F.concat_ws("|", *lowered).alias("_k"))
                 .agg(F.count(F.lit(1)).alias("occurrences"),

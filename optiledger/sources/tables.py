@@ -68,6 +68,28 @@ def load_table(spark: SparkSession, source: str, name: str, check: bool = True)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def load_table_jdbc(spark: SparkSession, url: str, name: str, dbtable: str,
+                    partition_column: str, lower_bound: int, upper_bound: int,
+                    num_partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one table from a live database in parallel ranges of a numeric key.
+
+    Each of ``num_partitions`` tasks reads one stride of ``partition_column``
+    between the bounds (rows outside them go to the first and last stride),
+    and the columns are cast to the declared schema, so the result is
+    interchangeable with :func:`load_table`.
+    """
+    df = spark.read.jdbc(url, dbtable, column=partition_column, lowerBound=lower_bound,
+                         upperBound=upper_bound, numPartitions=num_partitions,
+                         properties=properties or {})
+    lower = {c.lower(): c for c in df.columns}
+    cols = []
+    for f in SCHEMAS[name].fields:
+        if f.name.lower() not in lower:
+            raise SchemaMismatch(f"{name}: missing column {f.name}")
+        cols.append(F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 class Tables(Mapping[str, DataFrame]):
     """An immutable bundle of table DataFrames, read lazily on first use.
 
