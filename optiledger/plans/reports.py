@@ -272,8 +272,14 @@ def dashboard_kpis(db: Tables, as_of: dt.datetime) -> DataFrame:
 
 
 def distinct_lines(db: Tables) -> DataFrame:
-    """sale_item with identical repeated rows counted once."""
-    return db.sale_item.dropDuplicates()
+    """sale_item with identical repeated rows counted once.
+
+    The lines are hash-partitioned by transaction once; the de-duplication
+    and every later per-transaction aggregate or join reuse that
+    partitioning instead of shuffling again. A transaction's lines are
+    bounded by its basket, so no partition key is hot.
+    """
+    return db.sale_item.repartition("transaction_id").dropDuplicates()
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:
