@@ -26,6 +26,15 @@ def _hundred() -> Column:
     return F.lit(Decimal("100.00"))
 
 
+def local_ts(value) -> Column:
+    """A shop-time timestamp literal (``timestamp_ntz``), independent of any time zone.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone shifts it when it is compared with zone-less columns.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from optiledger.functions.exprs import (
-    full_name, money_sum, money_text, product_type_name, transaction_type_name, zero_money,
+    full_name, local_ts, money_sum, money_text, product_type_name, transaction_type_name,
+    zero_money,
 )
 from optiledger.plans.reports import distinct_lines, line_amounts
 from optiledger.schema import SUM_MONEY
@@ -81,10 +82,10 @@ def search_transactions(db: Tables, customer_id: int | None = None,
     if type_name:
         tx = tx.where(F.upper(transaction_type_name()) == type_name.upper())
     if start is not None:
-        tx = tx.where(F.col("transaction_date") >= F.lit(dt.datetime.combine(start, dt.time())))
+        tx = tx.where(F.col("transaction_date") >= local_ts(dt.datetime.combine(start, dt.time())))
     if end is not None:
         tx = tx.where(F.col("transaction_date")
-                      < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+                      < local_ts(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
     return (
         tx.join(_names(db.customers, "customer_id", "customer_name"), "customer_id")
         .join(_names(db.staff, "staff_id", "staff_name"), "staff_id")

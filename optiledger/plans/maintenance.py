@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optiledger.functions.exprs import blank, dec
+from optiledger.functions.exprs import blank, dec, local_ts
 from optiledger.operators.ids import assign_ids
 from optiledger.plans.catalog import KINDS
 from optiledger.plans.people import may_prescribe
@@ -401,7 +401,7 @@ def amend_prescriptions(db: Tables, requests: DataFrame) -> WriteResult:
 
 def table_defaults(as_of: dt.datetime) -> dict[str, dict[str, Column]]:
     """Column defaults applied to omitted columns of incoming rows."""
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = local_ts(as_of)
     return {
         "product": {"stock_quantity": F.lit(0)},
         "shop_transactions": {"total_amount": dec("0"), "remaining_balance": dec("0"),

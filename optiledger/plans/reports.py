@@ -18,7 +18,8 @@ from optiledger.functions.calendar import (
     days_between, ledger_close, ledger_span, months_between, previous_month,
 )
 from optiledger.functions.exprs import (
-    full_name, line_total, money_sum, product_type_name, sub_total, tax_amount, zero_money,
+    full_name, line_total, local_ts, money_sum, product_type_name, sub_total, tax_amount,
+    zero_money,
 )
 from optiledger.operators.ordering import global_position, small_position
 from optiledger.schema import REPORT_LOW_STOCK, SUM_MONEY, SUM_PRICE
@@ -38,11 +39,11 @@ def _daily_facts(db: Tables, start: dt.datetime | None = None,
     tx = db.shop_transactions.where(F.col("transaction_type_id").isin(1, 2))
     pay = db.payment
     if start is not None:
-        tx = tx.where(F.col("transaction_date") >= F.lit(start))
-        pay = pay.where(F.col("payment_date") >= F.lit(start))
+        tx = tx.where(F.col("transaction_date") >= local_ts(start))
+        pay = pay.where(F.col("payment_date") >= local_ts(start))
     if end is not None:
-        tx = tx.where(F.col("transaction_date") < F.lit(end))
-        pay = pay.where(F.col("payment_date") < F.lit(end))
+        tx = tx.where(F.col("transaction_date") < local_ts(end))
+        pay = pay.where(F.col("payment_date") < local_ts(end))
     tx = tx.select(
         F.to_date("transaction_date").alias("report_date"),
         F.col("total_amount").alias("revenue"),
@@ -153,12 +154,12 @@ def staff_performance(db: Tables, start: dt.date, end: dt.date,
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
     tx = db.shop_transactions.where(
-        (F.col("transaction_type_id") == 1) & (F.col("transaction_date") >= F.lit(lo))
+        (F.col("transaction_type_id") == 1) & (F.col("transaction_date") >= local_ts(lo))
     )
     if whole_end_day:
-        tx = tx.where(F.col("transaction_date") < F.lit(hi + dt.timedelta(days=1)))
+        tx = tx.where(F.col("transaction_date") < local_ts(hi + dt.timedelta(days=1)))
     else:
-        tx = tx.where(F.col("transaction_date") <= F.lit(hi))
+        tx = tx.where(F.col("transaction_date") <= local_ts(hi))
     per_staff = tx.groupBy("staff_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("total_amount").cast(SUM_MONEY).alias("total_revenue"),
@@ -245,7 +246,7 @@ def dashboard_kpis(db: Tables, as_of: dt.datetime) -> DataFrame:
     day1 = day0 + dt.timedelta(days=1)
 
     def on_day(c):
-        return (F.col(c) >= F.lit(day0)) & (F.col(c) < F.lit(day1))
+        return (F.col(c) >= local_ts(day0)) & (F.col(c) < local_ts(day1))
 
     heads = (
         db.staff.agg(F.count(F.lit(1)).alias("staff_count"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optiledger.functions.exprs import dec, line_total, tax_rate_for_type
+from optiledger.functions.exprs import dec, line_total, local_ts, tax_rate_for_type
 from optiledger.operators.admission import ordered_admission
 from optiledger.operators.ids import assign_ids
 from optiledger.plans.ledger import basket_lines
@@ -290,7 +290,7 @@ def create_repairs(db: Tables, requests: DataFrame, as_of: dt.datetime) -> Write
     rows = assign_ids(ok, [F.col("seq")], db.shop_transactions, "transaction_id",
                       "transaction_id").select(
         "seq", "transaction_id", "customer_id", "staff_id",
-        F.lit(as_of).cast("timestamp_ntz").alias("transaction_date"),
+        local_ts(as_of).alias("transaction_date"),
         cost.cast(MONEY).alias("total_amount"), cost.cast(MONEY).alias("remaining_balance"),
         F.lit(2).cast("long").alias("transaction_type_id"), "repair_description",
         F.lit("Pending").alias("repair_status"),
