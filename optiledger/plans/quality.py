@@ -145,8 +145,8 @@ def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
     """Every key value held by two or more stored rows; text ignores case, NULLs never collide.
 
     Serials must be unique only among non-frame rows (frame models may repeat).
-    ``key_value`` shows the stored text; where stored spellings differ only in
-    case, the smallest spelling is shown. With ``nulls_equal`` a NULL key
+    ``key_value`` shows the stored text when every copy is spelled the same,
+    and the lower-cased value that was compared when spellings differ in case. With ``nulls_equal`` a NULL key
     part counts as a value, so rows with NULL keys collide with each other.
     """
     parts = []
@@ -168,8 +168,11 @@ def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
             parts.append(
                 d.groupBy(F.concat_ws("|", *lowered).alias("_k"))
                 .agg(F.count(F.lit(1)).alias("occurrences"),
-                     F.min(F.concat_ws("|", *shown)).alias("key_value"))
+                     F.min(F.concat_ws("|", *shown)).alias("_lo"),
+                     F.max(F.concat_ws("|", *shown)).alias("_hi"))
                 .where(F.col("occurrences") > 1)
+                .withColumn("key_value", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+                            .otherwise(F.col("_k")))
                 .select(F.lit(t).alias("table_name"), F.lit(name).alias("key_name"),
                         "key_value", "occurrences"))
     return _union(parts)
