@@ -39,7 +39,7 @@ def test_later_smaller_request_passes_after_a_rejection(spark):
     assert got == {1: (True, 40), 2: (False, 40), 3: (True, 0)}
 
 
-@pytest.mark.parametrize("hot_threshold", [100_000, 1])
+@pytest.mark.parametrize("hot_threshold", [100_000, 40, 1])
 def test_random_requests_match_the_sequential_fold(spark, hot_threshold):
     import random
 
