@@ -179,27 +179,41 @@ def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
 
 
 def check_references(db: Tables) -> DataFrame:
-    """Every stored row pointing at a parent that does not exist; NULL references pass."""
-    parts = []
+    """Every stored row pointing at a parent that does not exist; NULL references pass.
+
+    Each child table is read once: every parent's key set is left-joined on
+    as a presence flag, and the broken references of a row are exploded from
+    one array. Fixed code lists (product and transaction types) are checked
+    in place.
+    """
+    rels: dict[str, list[tuple[str, DataFrame | None, Column | None]]] = {}
     for child, col, parent, pcol in REFERENCES:
-        c = db[child]
-        keys = db[parent].select(F.col(pcol).alias(col)).distinct()
-        parts.append(c.where(F.col(col).isNotNull()).join(keys, col, "left_anti").select(
-            F.lit(child).alias("table_name"), F.col(key_column(child)).alias("row_key"),
-            F.lit(col).alias("column_name"), F.col(col).alias("missing_value")))
+        rels.setdefault(child, []).append(
+            (col, db[parent].select(F.col(pcol).alias(col)).distinct(), None))
     sales = db.shop_transactions.where(F.col("transaction_type_id") == 1).select(
         "transaction_id").distinct()
-    parts.append(db.sale_item.join(sales, "transaction_id", "left_anti").select(
-        F.lit("sale_item").alias("table_name"), F.col("transaction_id").alias("row_key"),
-        F.lit("transaction_id").alias("column_name"), F.col("transaction_id").alias("missing_value")))
-    parts.append(db.product.where(~F.col("product_type_id").between(1, 4)).select(
-        F.lit("product").alias("table_name"), F.col("product_id").alias("row_key"),
-        F.lit("product_type_id").alias("column_name"),
-        F.col("product_type_id").alias("missing_value")))
-    parts.append(db.shop_transactions.where(~F.col("transaction_type_id").isin(1, 2)).select(
-        F.lit("shop_transactions").alias("table_name"), F.col("transaction_id").alias("row_key"),
-        F.lit("transaction_type_id").alias("column_name"),
-        F.col("transaction_type_id").alias("missing_value")))
+    rels.setdefault("sale_item", []).append(("transaction_id", sales, None))
+    rels.setdefault("product", []).append(
+        ("product_type_id", None, F.col("product_type_id").between(1, 4)))
+    rels.setdefault("shop_transactions", []).append(
+        ("transaction_type_id", None, F.col("transaction_type_id").isin(1, 2)))
+    parts = []
+    for child, checks in rels.items():
+        df = db[child].select(F.col(key_column(child)).alias("row_key"),
+                              *{c for c, _, _ in checks})
+        broken = []
+        for i, (col, keys, ok) in enumerate(checks):
+            if keys is not None:
+                flag = f"_has{i}"
+                df = df.join(keys.withColumn(flag, F.lit(True)), col, "left")
+                ok = F.col(flag).isNotNull()
+            broken.append(F.when(F.col(col).isNotNull() & ~ok,
+                                 F.struct(F.lit(col).alias("column_name"),
+                                          F.col(col).alias("missing_value"))))
+        parts.append(df.select(
+            F.lit(child).alias("table_name"), "row_key",
+            F.explode(F.filter(F.array(*broken), lambda x: x.isNotNull())).alias("v"),
+        ).select("table_name", "row_key", "v.column_name", "v.missing_value"))
     return _union(parts)
 
 

@@ -63,6 +63,9 @@ QUERIES = {
     "prescription_history": people.prescription_history,
     "prescription_labels": people.prescription_labels,
     "check_rules": quality.check_rules,
+    "check_fields": quality.check_fields,
+    "check_unique": quality.check_unique,
+    "check_references": quality.check_references,
     "check_prescription_required": quality.check_prescription_required,
     "check_prescription_owner": quality.check_prescription_owner,
     "assign_ids": _assign,
