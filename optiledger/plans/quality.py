@@ -144,37 +144,44 @@ UNIQUE_KEYS: dict[str, list[tuple[str, list[str]]]] = {
 def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
     """Every key value held by two or more stored rows; text ignores case, NULLs never collide.
 
-    Serials must be unique only among non-frame rows (frame models may repeat).
-    ``key_value`` shows the stored text when every copy is spelled the same,
-    and the lower-cased value that was compared when spellings differ in case. With ``nulls_equal`` a NULL key
+    Each table is read once: every row emits one (key name, compared value,
+    stored value) entry per key, and one grouped count per table finds the
+    values held more than once. Serials must be unique only among non-frame
+    rows (frame models may repeat). ``key_value`` shows the stored text when
+    every copy is spelled the same, and the lower-cased value that was
+    compared when spellings differ in case. With ``nulls_equal`` a NULL key
     part counts as a value, so rows with NULL keys collide with each other.
     """
     parts = []
     for t, keys in UNIQUE_KEYS.items():
         df = db[t]
+        entries = []
         for name, cols in keys:
-            d = df
-            if t == "product_spec" and name == "model_or_serial":
-                d = d.where(F.col("spec_kind") != "FRAME")
             lowered = [F.lower(F.col(c)) if df.schema[c].dataType.typeName() == "string"
                        else F.col(c).cast("string") for c in cols]
             shown = [F.col(c).cast("string") for c in cols]
-            if not nulls_equal:
-                for c in cols:
-                    d = d.where(F.col(c).isNotNull())
-            else:
+            present = F.lit(True)
+            if nulls_equal:
                 lowered = [F.coalesce(x, F.lit("NULL")) for x in lowered]
                 shown = [F.coalesce(x, F.lit("NULL")) for x in shown]
-            parts.append(
-                d.groupBy(F.concat_ws("|", *lowered).alias("_k"))
-                .agg(F.count(F.lit(1)).alias("occurrences"),
-                     F.min(F.concat_ws("|", *shown)).alias("_lo"),
-                     F.max(F.concat_ws("|", *shown)).alias("_hi"))
-                .where(F.col("occurrences") > 1)
-                .withColumn("key_value", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-                            .otherwise(F.col("_k")))
-                .select(F.lit(t).alias("table_name"), F.lit(name).alias("key_name"),
-                        "key_value", "occurrences"))
+            else:
+                for c in cols:
+                    present = present & F.col(c).isNotNull()
+            if t == "product_spec" and name == "model_or_serial":
+                present = present & (F.col("spec_kind") != "FRAME")
+            entries.append(F.when(present, F.struct(
+                F.lit(name).alias("key_name"), F.concat_ws("|", *lowered).alias("k"),
+                F.concat_ws("|", *shown).alias("shown"))))
+        exploded = df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull()))
+                             .alias("e")).select("e.*")
+        parts.append(
+            exploded.groupBy("key_name", "k")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.min("shown").alias("_lo"),
+                 F.max("shown").alias("_hi"))
+            .where(F.col("occurrences") > 1)
+            .select(F.lit(t).alias("table_name"), "key_name",
+                    F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.col("k"))
+                    .alias("key_value"), "occurrences"))
     return _union(parts)
 
 
