@@ -84,16 +84,17 @@ def daily_financial_summary(db: Tables) -> DataFrame:
 def daily_report(db: Tables, dates: Iterable[dt.date]) -> DataFrame:
     """The daily summary for the requested days, with zeros on idle days.
 
-    The requested days are a short driver-side list; the facts are cut to
-    their time span before aggregating, and the list is broadcast.
+    The requested days are a short driver-side list, turned into rows by one
+    literal array expression; the facts are cut to their time span before
+    aggregating, and the list is broadcast.
     """
     days = sorted(set(dates))
     if not days:
         raise ValueError("no dates requested")
     start = dt.datetime.combine(days[0], dt.time())
     end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-    spark = db.spark
-    wanted = spark.createDataFrame([(d,) for d in days], "report_date date")
+    dates = ", ".join(f"DATE'{d.isoformat()}'" for d in days)
+    wanted = db.spark.range(1).select(F.expr(f"explode(array({dates})) AS report_date"))
     summary = _summarise(
         _daily_facts(db, start, end).join(F.broadcast(wanted), "report_date", "left_semi"),
         "report_date",
@@ -122,8 +123,8 @@ def monthly_financial_report(db: Tables, periods: Iterable[tuple[int, int]]) ->
     (y0, m0), (y1, m1) = months[0], months[-1]
     start = dt.datetime(y0, m0, 1)
     end = dt.datetime(y1 + (m1 == 12), m1 % 12 + 1, 1)
-    spark = db.spark
-    wanted = spark.createDataFrame(months, "year int, month int")
+    pairs = ", ".join(f"struct({int(y)} AS year, {int(m)} AS month)" for y, m in months)
+    wanted = db.spark.range(1).select(F.expr(f"inline(array({pairs}))"))
     facts = _daily_facts(db, start, end).select(
         F.year("report_date").alias("year"), F.month("report_date").alias("month"),
         "revenue", "cash", "balance", "n",
