@@ -72,3 +72,26 @@ def test_stream_daily_totals_equals_batch_sums(spark, sf0001):
     assert joined.count() == 0
     summary = reports.daily_financial_summary(db).where(F.col("report_date").isNotNull())
     assert got.count() >= summary.count()
+
+
+def test_stream_balances_survives_a_restart_and_late_replays(spark, sf0001):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    shutil.copy(os.path.join(sf0001, "shop_transactions.parquet"), src)
+    hold = tempfile.mkdtemp(prefix="stream-hold-")
+    parts = _copy_split(sf0001, hold, "payment_requests", 3)
+    os.makedirs(os.path.join(src, "payment_requests.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    balances = load_db(spark, src).shop_transactions
+    names = [os.path.basename(p) for p in parts]
+    # the last file repeats the first part, so all of its requests arrive again late
+    arrivals = list(zip(parts, names)) + [(parts[0], "replay-" + names[0])]
+    for part, name in arrivals:
+        shutil.copy(part, os.path.join(src, "payment_requests.parquet", name))
+        admission.run_to_table(admission.payment_decisions(
+            admission.read_stream(spark, src, "payment_requests"), balances),
+            f"{work}/out", f"{work}/cp")
+    got = spark.read.parquet(f"{work}/out")
+    db = load_db(spark, sf0001)
+    expected = writes.apply_payments(db, db.payment_requests).output.select(*got.columns)
+    assert got.count() == expected.count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
