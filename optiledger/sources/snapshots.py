@@ -3,8 +3,8 @@
 Parquet has no multi-table commit, so every write produces a whole new
 snapshot folder and never touches its input. Ledger facts are partitioned
 by month so that date-filtered reports prune whole folders; inside a month
-they are range-partitioned and sorted so that Parquet min/max statistics
-skip row groups on customer, transaction and date filters.
+they are sorted so that Parquet min/max statistics skip row groups on
+customer, transaction and date filters.
 """
 
 from __future__ import annotations
@@ -54,11 +54,16 @@ def _same_folder(a: str, b: str) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by_month: bool,
                 sort: list[str] | None = None) -> None:
+    """Write one table into a new folder.
+
+    Month-partitioned tables are rebalanced by month: adaptive execution
+    sizes the write tasks to the advisory partition size, splitting a large
+    month over several tasks and merging small ones, so files stay near that
+    size at any data volume and each task writes few month folders.
+    """
     if partition_by_month:
-        n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
         keys = [MONTH] + (sort or [])
-        df = df.repartitionByRange(int(n), *[F.col(k) for k in keys])
-        df = df.sortWithinPartitions(*keys)
+        df = df.hint("rebalance", MONTH).sortWithinPartitions(*keys)
         df.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
     else:
         if sort:
