@@ -98,9 +98,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_fields(db: Tables, tables=FIELD_TABLES) -> DataFrame:
-    """Required fields, length limits, e-mail shape and numeric ranges, per stored row."""
-    return _union([_violations(db[t], t, field_checks(t, db[t].columns)) for t in tables])
+def check_fields(db: Tables, tables=FIELD_TABLES,
+                 line_quantity_limit: int | None = None) -> DataFrame:
+    """Required fields, length limits, e-mail shape and numeric ranges, per stored row.
+
+    ``line_quantity_limit`` (opt-in, e.g. 1000) also checks that stored sale
+    line quantities lie in 1..limit; the lines are left out otherwise.
+    """
+    parts = [_violations(db[t], t, field_checks(t, db[t].columns)) for t in tables]
+    if line_quantity_limit is not None:
+        q = F.col("quantity")
+        parts.append(_violations(db.sale_item, "sale_item", [
+            ("quantity", "range", (q < 1) | (q > line_quantity_limit))]))
+    return _union(parts)
 
 
 def _rule_checks() -> dict[str, list[tuple[str, str, Column]]]:

@@ -189,7 +189,8 @@ def apply_stock_deltas(db: Tables, changes: DataFrame, **admission) -> WriteResu
     return WriteResult(db.replace(product=conform(prod, "product")), decided, rejected)
 
 
-def checkout(db: Tables, baskets: DataFrame, **admission) -> WriteResult:
+def checkout(db: Tables, baskets: DataFrame, entry_quantity_limit: int | None = None,
+             **admission) -> WriteResult:
     """Whole sales from checkout forms.
 
     Baskets are validated whole before anything is written: a customer id
@@ -202,13 +203,18 @@ def checkout(db: Tables, baskets: DataFrame, **admission) -> WriteResult:
     drops only its line. Accepted entries of one product merge into one
     line at the current price and its type's tax rate, stamped with the
     basket's prescription. Headers get total = balance = the sum of the
-    lines' tax-inclusive amounts.
+    lines' tax-inclusive amounts. ``entry_quantity_limit`` (opt-in, e.g.
+    100) rejects a basket with an entry quantity above the limit, as a
+    failed form validation would.
     """
     b = distinct_requests(baskets)
     entries = basket_lines(db, b)
+    limit = entry_quantity_limit
     per_basket = entries.groupBy("seq").agg(
         F.count_if(F.col("product_id") > 0).alias("_products"),
         F.count_if(F.col("product_type_id").isin(3, 4)).alias("_lens"),
+        F.count_if(F.lit(limit is not None) & (F.col("quantity") > F.lit(limit or 0)))
+        .alias("_over"),
     )
     rx = db.prescription.select("prescription_id", F.col("customer_id").alias("_rx_customer"))
     v = b.join(per_basket, "seq", "left").join(rx, "prescription_id", "left")
@@ -224,6 +230,7 @@ def checkout(db: Tables, baskets: DataFrame, **admission) -> WriteResult:
         (F.col("prescription_id").isNotNull()
          & (F.col("_rx_customer").isNull() | (F.col("_rx_customer") != F.col("customer_id"))),
          "prescription of another customer"),
+        (F.coalesce(F.col("_over"), F.lit(0)) > 0, "quantity above limit"),
     ])
     v = cut_lineage(v)
     ok = v.where(F.col("reason").isNull()).select("seq", "customer_id", "staff_id",

@@ -178,3 +178,19 @@ def test_add_prescriptions_only_by_prescribers(spark, shop):
     res = maintenance.add_prescriptions(shop, req)
     got = {r.seq: (r.accepted, r.new_prescription_id) for r in res.output.collect()}
     assert got == {1: (True, 2), 2: (False, None), 3: (False, None)}
+
+
+def test_optional_quantity_limits(spark, shop):
+    from optiledger.plans import quality
+
+    b = basket(spark, [(1, T0, 1, 2, [1], [101], None), (2, T0, 1, 2, [2], [3], None)])
+    res = writes.checkout(shop, b, entry_quantity_limit=100)
+    got = {r.seq: r.accepted for r in res.output.collect()}
+    assert got == {1: False, 2: True}
+    # without the limit the basket stands and only its line fails: 101 exceeds stock 25
+    plain = {r.seq: (r.accepted, r.line_count) for r in writes.checkout(shop, b).output.collect()}
+    assert plain == {1: (True, 0), 2: (True, 1)}
+    sold = res.db.replace(sale_item=res.db.sale_item.withColumn("quantity", F.lit(1001)))
+    rows = quality.check_fields(sold, tables=(), line_quantity_limit=1000).collect()
+    assert [(r.table_name, r.column_name, r.rule) for r in rows] == [
+        ("sale_item", "quantity", "range")]
