@@ -91,7 +91,7 @@ def add_products(db: Tables, requests: DataFrame) -> WriteResult:
     req = reject(req, [
         (blank("brand") | too_long("brand", 50), "invalid brand"),
         (F.col("stock_quantity").isNull() | (F.col("stock_quantity") < 0), "negative stock"),
-        (F.col("price") < 0, "negative price"),
+        (F.coalesce(F.col("price") < 0, F.lit(False)), "negative price"),
         (t.isNull() | ~t.between(1, 4), "unknown type"),
         (F.col("model_or_serial").isNull(), "model or serial required"),
     ])

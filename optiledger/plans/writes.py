@@ -41,7 +41,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def reject(df: DataFrame, reasons: list[tuple[Column, str]]) -> DataFrame:
-    """Add ``reason``: the first rule that fails, NULL when the row passes."""
+    """Add ``reason``: the first rule that fails, NULL when the row passes.
+
+    A rule whose condition is NULL counts as failed, so rules on nullable
+    columns that let NULL pass must say so (``coalesce(cond, False)``).
+    """
     r = None
     for cond, text in reasons:
         c = F.coalesce(cond, F.lit(True))

@@ -194,3 +194,16 @@ def test_optional_quantity_limits(spark, shop):
     rows = quality.check_fields(sold, tables=(), line_quantity_limit=1000).collect()
     assert [(r.table_name, r.column_name, r.rule) for r in rows] == [
         ("sale_item", "quantity", "range")]
+
+
+def test_add_products_lets_a_null_price_pass(spark, shop):
+    req = spark.createDataFrame([
+        (1, "Lumo", 3, None, 1, "LM-1", "Red", None, None, 7),
+        (2, "Lumo", 3, D("-1.00"), 1, "LM-2", None, None, None, None),
+        (3, "Lumo", 3, D("10.00"), 3, "CL-9", None, None, "daily", 7),
+    ], "seq long, brand string, stock_quantity int, price decimal(18,2), product_type_id long, "
+       "model_or_serial string, colour string, size string, lens_type string, material_id long")
+    res = maintenance.add_products(shop, req)
+    got = {r.seq: (r.product_id, r.spec_kind, r.material_id) for r in res.output.collect()}
+    assert got == {1: (5, "FRAME", 7), 3: (6, "CONTACTLENS", None)}
+    assert [r.reason for r in res.rejected.collect()] == ["negative price"]
