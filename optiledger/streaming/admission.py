@@ -2,11 +2,14 @@
 
 Requests arrive as a stream. Replays (rows sharing a ``seq``) are dropped by
 a streaming de-duplication whose state never expires, since a replay may
-come arbitrarily late. Each request is joined to its key's opening amount
-(a stream-static join), and a stateful function per key, whose state is the
+come arbitrarily late. A stateful function per key, whose state is the
 amount left, decides the key's requests of each micro-batch in ``seq``
-order. State lives in the checkpoint folder (RocksDB when configured), so a
-stopped query resumes where it left off and decides nothing twice.
+order. Payment balances are seeded once into that state from the opening
+balances when the query first starts (the initial state of
+``transformWithStateInPandas``), so no micro-batch re-reads the ledger;
+stock, a catalog-sized table, is joined to each micro-batch instead. State
+lives in the checkpoint folder, so a stopped query resumes where it left off
+and decides nothing twice.
 
 On input that arrives in seq order per key, the decisions equal the batch
 operators in :mod:`optiledger.plans.writes`.
@@ -22,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from optiledger.functions.exprs import dec
@@ -30,6 +34,67 @@ from optiledger.schema import PAYMENT_MAX, PAYMENT_MIN, SCHEMAS
 from optiledger.sources.tables import table_path
 
 STATE_SCHEMA = "left long"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _fold_rows(pdf: pd.DataFrame, left):
+    """Decide rows sorted by order from the amount ``left`` (None: unknown key)."""
+    n = len(pdf)
+    acc = np.zeros(n, dtype=bool)
+    after = [None] * n
+    units = pdf["_u"].to_numpy()
+    for i in range(n):
+        u = units[i]
+        if left is not None and not pd.isna(u) and int(u) <= left:
+            acc[i] = True
+            left -= int(u)
+        after[i] = left
+    return acc, after, left
+
+
+class SeededAdmission(StatefulProcessor):
+    """Per-key amount left, seeded from the opening amounts when the query starts.
+
+    A key without an opening amount is unknown: its requests are rejected
+    and their amount left is NULL. ``columns`` names the input columns in
+    order, ending with the amount in units (``_u``).
+    """
+
+    def __init__(self, columns: list[str], order: list[str]):
+        self.columns = columns
+        self.order = order
+
+    def init(self, handle) -> None:
+        self.left = handle.getValueState("left", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.left.update((int(initialState.iloc[0, -1]),))
+
+    def handleInputRows(self, key, rows, timerValues):
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        # rows may arrive with positional column names; the order is fixed by the caller
+        pdf.columns = self.columns
+        pdf = pdf.sort_values(self.order, kind="mergesort")
+        left = self.left.get()[0] if self.left.exists() else None
+        acc, after, left = _fold_rows(pdf, left)
+        if left is not None:
+            self.left.update((left,))
+        out = pdf.drop(columns=["_u"]).copy()
+        out["accepted"] = acc
+        out["_after"] = pd.array(after, dtype="Int64")
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Seeded state needs the RocksDB state store; select it for new stream queries."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 def _decide(order: list[str], key: str):
@@ -37,21 +102,11 @@ def _decide(order: list[str], key: str):
     def fold(key_value, frames, state):
         pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="mergesort")
         opening = pdf["_s0"].iloc[0]
-        known = not pd.isna(opening)
         if state.exists:
             left = state.get[0]
         else:
-            left = int(opening) if known else None
-        n = len(pdf)
-        acc = np.zeros(n, dtype=bool)
-        after = [None] * n
-        units = pdf["_u"].to_numpy()
-        for i in range(n):
-            u = units[i]
-            if left is not None and not pd.isna(u) and int(u) <= left:
-                acc[i] = True
-                left -= int(u)
-            after[i] = left
+            left = None if pd.isna(opening) else int(opening)
+        acc, after, left = _fold_rows(pdf, left)
         if left is not None:
             state.update((left,))
         out = pdf.drop(columns=["_u", "_s0"]).copy()
@@ -101,7 +156,9 @@ def payment_decisions(requests: DataFrame, balances: DataFrame) -> DataFrame:
     """Streaming decisions of payment requests against opening balances.
 
     Malformed rows (see :func:`malformed_requests`) are not decided; the
-    stream job writes them to a quarantine table.
+    stream job writes them to a quarantine table. The opening balances seed
+    the per-transaction state once, when the query first starts; call
+    :func:`use_rocksdb_state` before starting it.
     """
     amt = F.col("amount_paid")
     valid = amt.isNotNull() & (amt >= dec(PAYMENT_MIN)) & (amt <= dec(PAYMENT_MAX))
@@ -110,9 +167,12 @@ def payment_decisions(requests: DataFrame, balances: DataFrame) -> DataFrame:
            .withColumn("_u", F.when(valid, to_units(amt, 4))))
     opening = balances.select("transaction_id",
                               to_units(F.col("remaining_balance"), 4).alias("_s0"))
-    fields = [T.StructField("transaction_id", T.LongType()), T.StructField("seq", T.LongType()),
-              T.StructField("amount_paid", T.DecimalType(19, 4))]
-    decided = _admit(req, opening, "transaction_id", ["seq"], fields)
+    schema = ("transaction_id long, seq long, amount_paid decimal(19,4), accepted boolean, "
+              "_after long")
+    cols = ["transaction_id", "seq", "amount_paid", "_u"]
+    decided = req.select(*cols).groupBy("transaction_id").transformWithStateInPandas(
+        SeededAdmission(cols, ["seq"]), schema, "Append", "None",
+        initialState=opening.groupBy("transaction_id"))
     return decided.select(
         "seq", "transaction_id", "amount_paid", "accepted",
         (F.col("_after").cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast("decimal(19,4)")

@@ -14,6 +14,7 @@ from optiledger.sources.storage import new_folder
 from optiledger.sources.tables import load_table
 from optiledger.streaming.admission import (
     malformed_requests, payment_decisions, read_stream, run_to_table, stock_decisions,
+    use_rocksdb_state,
 )
 from optiledger.streaming.daily_totals import daily_totals_stream, read_latest, run_daily_totals
 
@@ -25,6 +26,7 @@ FILES_PER_BATCH = 64
 def stream_balances(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Payment decisions; malformed request rows go to ``quarantine``."""
     work = work or new_folder(spark, "stream-balances")
+    use_rocksdb_state(spark)
     requests = read_stream(spark, source, "payment_requests", FILES_PER_BATCH)
     run_to_table(requests.where(malformed_requests(requests)), f"{work}/quarantine",
                  f"{work}/checkpoint-quarantine")

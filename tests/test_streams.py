@@ -82,6 +82,7 @@ def test_stream_balances_survives_a_restart_and_late_replays(spark, sf0001):
     os.makedirs(os.path.join(src, "payment_requests.parquet"))
     work = tempfile.mkdtemp(prefix="stream-work-")
     balances = load_db(spark, src).shop_transactions
+    admission.use_rocksdb_state(spark)
     names = [os.path.basename(p) for p in parts]
     # the last file repeats the first part, so all of its requests arrive again late
     arrivals = list(zip(parts, names)) + [(parts[0], "replay-" + names[0])]
