@@ -70,6 +70,10 @@ def test_stream_daily_totals_equals_batch_sums(spark, sf0001):
         (F.coalesce("r", F.lit(0)) != F.col("revenue"))
         | (F.coalesce("n", F.lit(0)) != F.col("transaction_count")))
     assert joined.count() == 0
+    pay = db.payment.where(F.col("payment_date").isNotNull()).groupBy(
+        F.to_date("payment_date").alias("report_date")).agg(F.sum("amount_paid").alias("c"))
+    assert got.join(pay, "report_date", "left").where(
+        F.coalesce("c", F.lit(0)) != F.col("collections")).count() == 0
     summary = reports.daily_financial_summary(db).where(F.col("report_date").isNotNull())
     assert got.count() >= summary.count()
 
