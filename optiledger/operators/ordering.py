@@ -24,11 +24,12 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
 
     The order is evaluated once: the range-partitioned, sorted rows are cut
     from their lineage so that the partition counts and the numbered rows
-    come from the same materialisation.
+    come from the same materialisation. Without ``partitions`` their number
+    follows ``spark.sql.shuffle.partitions`` and adaptive execution.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    placed = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
+        placed
         .sortWithinPartitions(*order)
         .withColumn("_gp_mid", F.monotonically_increasing_id())
     )
