@@ -115,7 +115,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     width = min(size, len(words))
     factors = _powers(0xC2B2AE3D27D4EB4F, size + 1)
     count = len(words) - width + 1
-    total = np.full(count, factors[size] * np.uint64(width), dtype=np.uint64)
+    total = np.zeros(count, dtype=np.uint64) + factors[size:] * np.uint64(width)
     for i in range(width):
         total += words[i:i + count] * factors[i]
     return np.unique(mix(total))
