@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from optiledger.llm.components import connected_components
 from optiledger.llm.text import hashed_counts, mix, shingles, word_hashes
@@ -88,8 +89,8 @@ def _fingerprints(size: int):
             for i, own in document_sets(batch.column(1), size):
                 n[i], node[i], bits[i] = len(own), set_key(own), parity(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(node, mask=n == 0), pa.array(bits, pa.binary())],
-                names=["doc_id", "n", "node", "parity"])
+                [batch.column(0), *batch.columns[2:], pa.array(n), pa.array(node, mask=n == 0), pa.array(bits, pa.binary())],
+                names=["doc_id", *batch.schema.names[2:], "n", "node", "parity"])
     return build
 
 
@@ -350,15 +351,21 @@ def verified_links(pairs: DataFrame, texts: DataFrame, marks: DataFrame, size: i
 
 
 def similar_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
-                   percent: int = 80, block: int = BLOCK) -> DataFrame:
+                   percent: int = 80, block: int = BLOCK, carry: str | None = None) -> DataFrame:
     """Every row's set size and group: ``doc_id``, ``n_shingles``, ``component_id``.
 
-    ``component_id`` is the smallest id that links lead to, the row's own included.
+    ``component_id`` is the smallest id that links lead to, the row's own
+    included. A ``carry`` column is returned with each row.
     """
     spark = df.sparkSession
     ship_package(spark)
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    documents = cut_lineage(texts.mapInArrow(_fingerprints(size), "doc_id long, n long, node long, parity binary"))
+    carried = [F.col(carry)] if carry else []
+    rows = texts if not carry else df.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), *carried)
+    schema = T.StructType([f for f in rows.schema if f.name != "text"])
+    schema = schema.add("n", "long").add("node", "long").add("parity", "binary")
+    documents = cut_lineage(rows.mapInArrow(_fingerprints(size), schema))
     texts = texts.where("doc_id is not null")
     marks = documents.where("doc_id is not null and node is not null").select("doc_id", "node", "parity")
     counts = spark.sparkContext.broadcast(hashed_counts(texts, COUNT_SLOTS, _count(size, COUNT_SLOTS)))
@@ -382,7 +389,22 @@ def similar_groups(df: DataFrame, id_column: str = "doc_id", text_column: str =
     least = member.select("node", "component").distinct().join(least, "component").select("node", "component_id")
     return documents.join(least, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), *carried)
+
+
+def drop_similar(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
+                 percent: int = 80) -> DataFrame:
+    """The rows of ``df`` without those that are linked to a smaller id.
+
+    Rows with a null id stay. Rows that repeat an id are judged by their own texts.
+    """
+    marked = df.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash")).alias("_key"),
+                       F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    groups = similar_groups(marked, "_id", "_text", size, percent, carry="_key")
+    dropped = groups.where("doc_id <> component_id").select(
+        F.col("_key.id").alias("_dropped_id"), F.col("_key.hash").alias("_dropped_hash")).distinct()
+    same = (F.col(id_column) == F.col("_dropped_id")) & (F.xxhash64(text_column) == F.col("_dropped_hash"))
+    return df.join(dropped, same, "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

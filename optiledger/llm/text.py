@@ -124,18 +124,18 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 COUNTER_BLOCK = 1 << 14
 
 
-def hashed_counts(df: DataFrame, slots: int, counter) -> np.ndarray:
+def hashed_counts(df: DataFrame, slots: int, counter, kind: type = np.int64) -> np.ndarray:
     """Add up, over all rows, counters that ``counter(batches)`` makes in each task.
 
     ``counter`` turns the Arrow batches of a partition into one array of
-    ``slots`` counts. Blocks of counters are shuffled and summed in a stream,
+    ``slots`` numbers. Blocks of counters are shuffled and summed in a stream,
     so no task holds more than the counters, and ``slots`` bounds what
     reaches the driver.
     """
     width = min(COUNTER_BLOCK, slots)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = counter(batches).astype(np.int64).reshape(-1, width)
+        found = counter(batches).astype(kind).reshape(-1, width)
         full = np.flatnonzero(found.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(full), pa.array([found[i].tobytes() for i in full], pa.binary())],
@@ -145,7 +145,7 @@ def hashed_counts(df: DataFrame, slots: int, counter) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(counts.as_buffer(), dtype=np.int64)
+                part = np.frombuffer(counts.as_buffer(), dtype=kind)
                 total[block] = total[block] + part if block in total else part
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int64()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
@@ -153,7 +153,7 @@ def hashed_counts(df: DataFrame, slots: int, counter) -> np.ndarray:
 
     schema = "block long, counts binary"
     parts = df.mapInArrow(count, schema).repartition(max(1, min(16, slots // width)), F.col("block"))
-    out = np.zeros((slots // width, width), dtype=np.int64)
+    out = np.zeros((slots // width, width), dtype=kind)
     for row in parts.mapInArrow(add, schema).collect():
-        out[row.block] += np.frombuffer(row.counts, dtype=np.int64)
+        out[row.block] += np.frombuffer(row.counts, dtype=kind)
     return out.ravel()
