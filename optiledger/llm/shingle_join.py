@@ -322,24 +322,28 @@ def _verify(percent: int):
 def verified_links(pairs: DataFrame, texts: DataFrame, marks: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose whole sets link. Only documents that occur in pairs are hashed again."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    asked = marks.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").select("doc_id")
+    asked = marks.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").select("doc_id", "node")
 
-    def slot(ids: np.ndarray) -> np.ndarray:
-        return (mix(ids.astype(np.uint64)) >> np.uint64(8)).astype(np.int64) & (FILTER_SLOTS - 1)
+    def slot(values: np.ndarray) -> np.ndarray:
+        return (mix(values.astype(np.uint64)) >> np.uint64(8)).astype(np.int64) & (FILTER_SLOTS - 1)
 
+    # Two filters, on ids before the text is hashed and on sets after it.
     def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        found = np.zeros(FILTER_SLOTS, np.int64)
+        found = np.zeros(2 * FILTER_SLOTS, np.int64)
         for batch in batches:
             found[slot(batch.column(0).to_numpy())] = 1
+            found[FILTER_SLOTS + slot(batch.column(1).to_numpy())] = 1
         return found
 
-    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(hashed_counts(asked, FILTER_SLOTS, mark) > 0))
+    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(hashed_counts(asked, 2 * FILTER_SLOTS, mark) > 0))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(bits[slot(batch.column(0).to_numpy())]))
-            found = [(set_key(own), own.tobytes()) for _, own in document_sets(batch.column(1), size)]
+            found = [(set_key(own), own) for _, own in document_sets(batch.column(1), size)]
+            held = bits[FILTER_SLOTS + slot(np.array([k for k, _ in found], np.int64))]
+            found = [(k, own.tobytes()) for (k, own), asked_for in zip(found, held) if asked_for]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
                 names=["node", "hashes"])
