@@ -250,11 +250,15 @@ def delete_customer_history_job(spark, source, customers: DataFrame, target=None
     return _delete_report(db, res, deletes.LEDGER, target, "delete-history", "transaction_id")
 
 
-def purge_transactions_job(spark, source, months_to_keep: int = RETENTION_MONTHS,
-                           as_of: dt.datetime | None = None, target=None) -> DataFrame:
-    """Apply the retention policy as of the ledger close."""
+def purge_transactions_job(spark, source, as_of: dt.datetime, months_to_keep: int = RETENTION_MONTHS,
+                           target=None) -> DataFrame:
+    """Apply the retention policy as of a given moment.
+
+    The moment never comes from the data: one row dated far ahead would move
+    the cutoff past the whole ledger.
+    """
     db = load_db(spark, source)
-    res = deletes.purge_transactions(db, months_to_keep, as_of or ledger_close(db))
+    res = deletes.purge_transactions(db, months_to_keep, as_of)
     return _delete_report(db, res, deletes.LEDGER, target, "purge", "transaction_id")
 
 

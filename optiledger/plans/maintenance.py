@@ -19,6 +19,7 @@ from optiledger.plans.catalog import KINDS
 from optiledger.plans.people import may_prescribe
 from optiledger.plans.writes import WriteResult, _exists, conform, distinct_requests, reject
 from optiledger.schema import AXIS_MAX, AXIS_MIN, CYLINDER_LIMIT, SPHERE_LIMIT
+from optiledger.sources.storage import cut_lineage
 from optiledger.sources.tables import Tables
 
 EMAIL_SHAPE = r"^[^@]+@[^@]+$"
@@ -202,17 +203,15 @@ def upsert_materials(db: Tables, requests: DataFrame) -> WriteResult:
     req = reject(req, [(F.col("material_name") == "", "blank name"),
                        (too_long("material_name", 50), "name too long")])
     valid = req.where(F.col("reason").isNull())
-    renamed = valid.where(F.col("material_id").isNotNull()).select("material_id")
-    untouched = db.materials.join(renamed, "material_id", "left_anti").select(
-        F.lower("material_name").alias("_lname"), F.col("material_id").alias("_holder"))
-    untouched = untouched.groupBy("_lname").agg(F.min("_holder").alias("_holder"))
-    cand = valid.withColumn("_lname", F.lower("material_name")).join(untouched, "_lname", "left")
-    cand = first_claim(cand.withColumn("_owner", F.coalesce(F.col("material_id"), -F.col("seq"))),
-                       F.col("_lname"), "_owner", "_taken")
-    cand = cand.withColumn("reason", F.when(
-        (F.col("_holder").isNotNull() & ~F.coalesce(F.col("_holder") == F.col("material_id"),
-                                                     F.lit(False)))
-        | F.col("_taken"), F.lit("name in use")))
+    # A material whose rename is rejected keeps its name, which may clash in turn.
+    renamed = cut_lineage(valid.where(F.col("material_id").isNotNull()).select("material_id"))
+    while True:
+        cand = _material_claims(db, valid, renamed)
+        kept = cand.where(F.col("reason").isNotNull()).join(renamed, "material_id", "left_semi").select("material_id")
+        left = cut_lineage(renamed.join(kept, "material_id", "left_anti"))
+        if left.count() == renamed.count():
+            break
+        renamed = left
     accepted = cand.where(F.col("reason").isNull())
     updates = accepted.where(F.col("material_id").isNotNull())
     inserts = assign_ids(accepted.where(F.col("material_id").isNull()).drop("material_id"),
@@ -224,6 +223,20 @@ def upsert_materials(db: Tables, requests: DataFrame) -> WriteResult:
     return WriteResult(db.replace(materials=out), out, rejected)
 
 
+def _material_claims(db: Tables, valid: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Requests with a ``reason`` where their name is taken, if the materials in ``renamed`` give theirs up."""
+    untouched = db.materials.join(renamed, "material_id", "left_anti").select(
+        F.lower("material_name").alias("_lname"), F.col("material_id").alias("_holder"))
+    untouched = untouched.groupBy("_lname").agg(F.min("_holder").alias("_holder"))
+    cand = valid.withColumn("_lname", F.lower("material_name")).join(untouched, "_lname", "left")
+    cand = first_claim(cand.withColumn("_owner", F.coalesce(F.col("material_id"), -F.col("seq"))),
+                       F.col("_lname"), "_owner", "_taken")
+    return cand.withColumn("reason", F.when(
+        (F.col("_holder").isNotNull() & ~F.coalesce(F.col("_holder") == F.col("material_id"),
+                                                     F.lit(False)))
+        | F.col("_taken"), F.lit("name in use")))
+
+
 # Customers and staff -------------------------------------------------------
 
 def upsert_customers(db: Tables, requests: DataFrame) -> WriteResult:
@@ -278,9 +291,9 @@ def upsert_customers(db: Tables, requests: DataFrame) -> WriteResult:
 
 
 def upsert_staff(db: Tables, requests: DataFrame) -> WriteResult:
-    """Overwrite the eight editable fields of existing staff members.
+    """Insert new staff (no id) or overwrite the eight editable fields of existing members.
 
-    Rejected: unknown id, a required field (names, e-mail, salary, start
+    New members get no credentials. Rejected: unknown id, a required field (names, e-mail, salary, start
     date) NULL or blank, a field over its length limit, a malformed e-mail,
     a negative salary, or an e-mail (ignoring case) or phone held by another
     member or an earlier request. Credentials and last login never change.
@@ -293,15 +306,16 @@ def upsert_staff(db: Tables, requests: DataFrame) -> WriteResult:
     phone_h = stored.where(F.col("phone_number").isNotNull()).select(
         F.col("phone_number").alias("_phone"), F.col("staff_id").alias("_ph"))
     req = req.withColumn("_mail", F.lower("email")).withColumn("_phone", F.col("phone_number"))
-    mc = req.join(mail_h, "_mail").where(F.col("_mh") != F.col("staff_id")).select(
+    mc = req.join(mail_h, "_mail").where(~F.col("_mh").eqNullSafe(F.col("staff_id"))).select(
         "seq").distinct().withColumn("_mail_other", F.lit(True))
-    pc = req.join(phone_h, "_phone").where(F.col("_ph") != F.col("staff_id")).select(
+    pc = req.join(phone_h, "_phone").where(~F.col("_ph").eqNullSafe(F.col("staff_id"))).select(
         "seq").distinct().withColumn("_phone_other", F.lit(True))
     req = req.join(mc, "seq", "left").join(pc, "seq", "left")
-    req = first_claim(req, F.col("_mail"), "staff_id", "_mail_taken")
-    req = first_claim(req, F.col("_phone"), "staff_id", "_phone_taken")
+    req = req.withColumn("_owner", F.coalesce("staff_id", -F.col("seq") - 1))
+    req = first_claim(req, F.col("_mail"), "_owner", "_mail_taken")
+    req = first_claim(req, F.col("_phone"), "_owner", "_phone_taken")
     req = reject(req, [
-        (~F.col("_known"), "unknown staff"),
+        (F.col("staff_id").isNotNull() & ~F.col("_known"), "unknown staff"),
         (blank("first_name") | blank("last_name") | blank("email") | F.col("salary").isNull()
          | F.col("job_start_date").isNull(), "required field"),
         (too_long("first_name", 50) | too_long("last_name", 50) | too_long("email", 100)
@@ -312,9 +326,12 @@ def upsert_staff(db: Tables, requests: DataFrame) -> WriteResult:
         (F.col("_phone_other").isNotNull() | F.col("_phone_taken"), "phone in use"),
     ])
     cols = [f.name for f in stored.schema.fields]
-    ok = last_per_key(req.where(F.col("reason").isNull()), ["staff_id"])
+    valid = req.where(F.col("reason").isNull())
+    ok = last_per_key(valid.where(F.col("staff_id").isNotNull()), ["staff_id"])
+    new = assign_ids(valid.where(F.col("staff_id").isNull()).drop("staff_id"), [F.col("seq")],
+                     stored, "staff_id", "staff_id").withColumn("has_credentials", F.lit(False))
     out = stored.join(ok.select("staff_id"), "staff_id", "left_anti").unionByName(
-        conform(ok, "staff").select(*cols))
+        conform(ok, "staff").select(*cols)).unionByName(conform(new, "staff").select(*cols))
     rejected = req.where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
     return WriteResult(db.replace(staff=out), out, rejected)
 

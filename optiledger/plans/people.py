@@ -157,12 +157,8 @@ def customer_directory_job(spark, source: str) -> DataFrame:
     return customer_directory(load_db(spark, source))
 
 
-def staff_roster_job(spark, source: str) -> DataFrame:
-    """The roster as of the ledger close."""
-    from optiledger.functions.calendar import ledger_close
-
-    db = load_db(spark, source)
-    return staff_roster(db, ledger_close(db).date())
+def staff_roster_job(spark, source: str, as_of: dt.date) -> DataFrame:
+    return staff_roster(load_db(spark, source), as_of)
 
 
 def staff_roles_job(spark, source: str) -> DataFrame:

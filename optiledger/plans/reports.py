@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optiledger.functions.calendar import (
-    days_between, ledger_close, ledger_span, months_between, previous_month,
+    days_between, ledger_span, months_between, previous_month,
 )
 from optiledger.functions.exprs import (
     full_name, line_total, local_ts, money_sum, product_type_name, sub_total, tax_amount,
@@ -327,17 +327,16 @@ def material_usage(db: Tables) -> DataFrame:
     )
 
 
-# Nightly jobs over a whole ledger folder. Each derives its report date from
-# the data (see optiledger.functions.calendar.ledger_close).
+# Jobs over a whole ledger folder. Dated reports take their date from the caller.
 
 def daily_financial_summary_job(spark, source: str) -> DataFrame:
     return daily_financial_summary(load_db(spark, source))
 
 
-def daily_report_job(spark, source: str) -> DataFrame:
-    """Every day of the month before the ledger close, and the close day itself."""
+def daily_report_job(spark, source: str, as_of: dt.datetime) -> DataFrame:
+    """Every day of the month before ``as_of``, and its own day."""
     db = load_db(spark, source)
-    start, end = previous_month(ledger_close(db))
+    start, end = previous_month(as_of)
     return daily_report(db, days_between(start, end))
 
 
@@ -348,10 +347,10 @@ def monthly_financial_report_job(spark, source: str) -> DataFrame:
     return monthly_financial_report(db, months_between(first.date(), close.date()))
 
 
-def staff_performance_job(spark, source: str) -> DataFrame:
-    """Sales of the month before the ledger close."""
+def staff_performance_job(spark, source: str, as_of: dt.datetime) -> DataFrame:
+    """Sales of the month before ``as_of``."""
     db = load_db(spark, source)
-    start, end = previous_month(ledger_close(db))
+    start, end = previous_month(as_of)
     return staff_performance(db, start, end)
 
 
@@ -371,11 +370,9 @@ def inventory_totals_job(spark, source: str) -> DataFrame:
     return inventory_totals(load_db(spark, source))
 
 
-def dashboard_kpis_job(spark, source: str) -> DataFrame:
-    """The dashboard of the last business day before the ledger close."""
-    db = load_db(spark, source)
-    close = ledger_close(db)
-    return dashboard_kpis(db, close - dt.timedelta(hours=12))
+def dashboard_kpis_job(spark, source: str, as_of: dt.datetime) -> DataFrame:
+    """The dashboard of the last business day before ``as_of``."""
+    return dashboard_kpis(load_db(spark, source), as_of - dt.timedelta(hours=12))
 
 
 def invoice_details_job(spark, source: str) -> DataFrame:

@@ -58,14 +58,15 @@ _CHECKED: dict[tuple[str, str], bool] = {}
 def load_table(spark: SparkSession, source: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    The footer check runs once per application and table path; later reads
+    Only declared columns are returned, so the month folders of a written
+    snapshot add none. The footer check runs once per application and table path; later reads
     of the same path in the same application reuse the result.
     """
     path = table_path(source, name)
     if check and (spark.sparkContext.applicationId, path) not in _CHECKED:
         check_stored_schema(spark, source, name)
         _CHECKED[(spark.sparkContext.applicationId, path)] = True
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
 
 
 def load_table_jdbc(spark: SparkSession, url: str, name: str, dbtable: str,
