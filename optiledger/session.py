@@ -38,6 +38,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+# Long texts would make batches of a fixed row count very large.
+BATCH_BYTES = 8 << 20
+
 _SHIPPED: set[str] = set()
 
 
@@ -46,9 +49,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Functions that run on executors are pickled by module name, so the
     workers need the package itself. It is zipped once per application and
-    handed out by Spark.
+    handed out by Spark. The session's Arrow batches are bounded to
+    ``BATCH_BYTES`` too, unless it sets a bound of its own.
     """
     sc = spark.sparkContext
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if bound not in spark.conf.getAll:
+        spark.conf.set(bound, str(BATCH_BYTES))
     if sc.applicationId in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
