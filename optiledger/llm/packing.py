@@ -36,7 +36,7 @@ CAPACITY = 4096
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Token ids of recent words, kept by each worker between its tasks.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 _words: dict[int, dict[bytes, bytes]] = {}
 
