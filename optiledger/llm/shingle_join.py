@@ -305,12 +305,28 @@ def candidate_pairs(postings: DataFrame, percent: int, closest_only: bool, block
         long.mapInArrow(_compare_blocks(candidates), "a long, b long")).distinct()
 
 
+def short_hashes(own: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: sets travel a quarter smaller.
+
+    Two sets of n and m shingles get a false common one with a chance of n * m / 2**48.
+    """
+    return own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def long_hashes(data: pa.Buffer) -> np.ndarray:
+    """The numbers that ``short_hashes`` packed."""
+    packed = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, 2:] = packed
+    return out.view("<u8").ravel()
+
+
 def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = np.zeros(batch.num_rows, bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = long_hashes(x.as_buffer()), long_hashes(y.as_buffer())
                 both = len(x) + len(y)
                 merged = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int(np.count_nonzero(merged[1:] == merged[:-1]))
@@ -343,7 +359,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, marks: DataFrame, size: i
             batch = batch.filter(pa.array(bits[slot(batch.column(0).to_numpy())]))
             found = [(set_key(own), own) for _, own in document_sets(batch.column(1), size)]
             held = bits[FILTER_SLOTS + slot(np.array([k for k, _ in found], np.int64))]
-            found = [(k, own.tobytes()) for (k, own), asked_for in zip(found, held) if asked_for]
+            found = [(k, short_hashes(own)) for (k, own), asked_for in zip(found, held) if asked_for]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
                 names=["node", "hashes"])
