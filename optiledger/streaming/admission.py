@@ -1,119 +1,31 @@
 """Continuous admission of payments and stock changes.
 
-Requests arrive as a stream. Replays (rows sharing a ``seq``) are dropped by
-a streaming de-duplication whose state never expires, since a replay may
-come arbitrarily late. A stateful function per key, whose state is the
-amount left, decides the key's requests of each micro-batch in ``seq``
-order. Payment balances are seeded once into that state from the opening
-balances when the query first starts (the initial state of
-``transformWithStateInPandas``), so no micro-batch re-reads the ledger;
-stock, a catalog-sized table, is joined to each micro-batch instead. State
-lives in the checkpoint folder, so a stopped query resumes where it left off
-and decides nothing twice.
-
-On input that arrives in seq order per key, the decisions equal the batch
-operators in :mod:`optiledger.plans.writes`.
+Requests arrive as a stream in any order, possibly more than once. Every
+micro-batch stores its requests in a log, then takes the keys it touches (a
+transaction, a product) and decides all their logged requests again with the
+batch operators of :mod:`optiledger.plans.writes`, from the amount each key
+had when it was first seen. A request that comes before earlier ones of its
+key thus ends up with the decision that its ``seq`` deserves, and results do
+not depend on where micro-batches are cut or the query is restarted.
+
+Below ``output`` lie ``requests``, ``opening`` and ``decisions``, one folder
+per micro-batch each. Folders are only added to: a micro-batch that runs again
+after a failure repeats its rows, and readers take a request once and its
+latest decision (:func:`latest_decisions`). Each micro-batch reads the logged
+requests once, so larger micro-batches cost less in all.
 """
 
 from __future__ import annotations
 
 import os
-from decimal import Decimal
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from optiledger.functions.exprs import dec
-from optiledger.operators.admission import to_units
-from optiledger.schema import PAYMENT_MAX, PAYMENT_MIN, SCHEMAS
-from optiledger.sources.tables import table_path
-
-STATE_SCHEMA = "left long"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _fold_rows(pdf: pd.DataFrame, left):
-    """Decide rows sorted by order from the amount ``left`` (None: unknown key)."""
-    n = len(pdf)
-    acc = np.zeros(n, dtype=bool)
-    after = [None] * n
-    units = pdf["_u"].to_numpy()
-    for i in range(n):
-        u = units[i]
-        if left is not None and not pd.isna(u) and int(u) <= left:
-            acc[i] = True
-            left -= int(u)
-        after[i] = left
-    return acc, after, left
-
-
-class SeededAdmission(StatefulProcessor):
-    """Per-key amount left, seeded from the opening amounts when the query starts.
-
-    A key without an opening amount is unknown: its requests are rejected
-    and their amount left is NULL. ``columns`` names the input columns in
-    order, ending with the amount in units (``_u``).
-    """
 
-    def __init__(self, columns: list[str], order: list[str]):
-        self.columns = columns
-        self.order = order
-
-    def init(self, handle) -> None:
-        self.left = handle.getValueState("left", STATE_SCHEMA)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.left.update((int(initialState.iloc[0, -1]),))
-
-    def handleInputRows(self, key, rows, timerValues):
-        frames = [f for f in rows if len(f)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        # rows may arrive with positional column names; the order is fixed by the caller
-        pdf.columns = self.columns
-        pdf = pdf.sort_values(self.order, kind="mergesort")
-        left = self.left.get()[0] if self.left.exists() else None
-        acc, after, left = _fold_rows(pdf, left)
-        if left is not None:
-            self.left.update((left,))
-        out = pdf.drop(columns=["_u"]).copy()
-        out["accepted"] = acc
-        out["_after"] = pd.array(after, dtype="Int64")
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Seeded state needs the RocksDB state store; select it for new stream queries."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
-def _decide(order: list[str], key: str):
-    """Fold one key's requests of a micro-batch, carrying the amount left in state."""
-    def fold(key_value, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="mergesort")
-        opening = pdf["_s0"].iloc[0]
-        if state.exists:
-            left = state.get[0]
-        else:
-            left = None if pd.isna(opening) else int(opening)
-        acc, after, left = _fold_rows(pdf, left)
-        if left is not None:
-            state.update((left,))
-        out = pdf.drop(columns=["_u", "_s0"]).copy()
-        out["accepted"] = acc
-        out["_after"] = pd.array(after, dtype="Int64")
-        yield out
-    return fold
+from optiledger.plans import writes
+from optiledger.schema import SCHEMAS
+from optiledger.sources.tables import Tables, table_path
 
 
 def read_stream(spark: SparkSession, source: str, name: str,
@@ -135,76 +47,85 @@ def read_stream(spark: SparkSession, source: str, name: str,
     return reader.parquet(path)
 
 
-def _admit(requests: DataFrame, opening: DataFrame, key: str, order: list[str],
-           out_fields: list[T.StructField]) -> DataFrame:
-    joined = requests.join(opening, key, "left")
-    schema = T.StructType(out_fields + [T.StructField("accepted", T.BooleanType()),
-                                        T.StructField("_after", T.LongType())])
-    cols = [f.name for f in out_fields]
-    return joined.select(*cols, "_u", "_s0").groupBy(key).applyInPandasWithState(
-        _decide(order, key), schema, T.StructType.fromDDL(STATE_SCHEMA), "append",
-        GroupStateTimeout.NoTimeout)
-
-
 def malformed_requests(requests: DataFrame) -> Column:
     """Request rows that cannot be decided: no seq, transaction or request time."""
     return (F.col("seq").isNull() | F.col("transaction_id").isNull()
             | F.col("requested_at").isNull())
 
 
-def payment_decisions(requests: DataFrame, balances: DataFrame) -> DataFrame:
-    """Streaming decisions of payment requests against opening balances.
-
-    Malformed rows (see :func:`malformed_requests`) are not decided; the
-    stream job writes them to a quarantine table. The opening balances seed
-    the per-transaction state once, when the query first starts; call
-    :func:`use_rocksdb_state` before starting it.
-    """
-    amt = F.col("amount_paid")
-    valid = amt.isNotNull() & (amt >= dec(PAYMENT_MIN)) & (amt <= dec(PAYMENT_MAX))
-    req = (requests.where(~malformed_requests(requests))
-           .dropDuplicates(["seq"])
-           .withColumn("_u", F.when(valid, to_units(amt, 4))))
-    opening = balances.select("transaction_id",
-                              to_units(F.col("remaining_balance"), 4).alias("_s0"))
-    schema = ("transaction_id long, seq long, amount_paid decimal(19,4), accepted boolean, "
-              "_after long")
-    cols = ["transaction_id", "seq", "amount_paid", "_u"]
-    decided = req.select(*cols).groupBy("transaction_id").transformWithStateInPandas(
-        SeededAdmission(cols, ["seq"]), schema, "Append", "None",
-        initialState=opening.groupBy("transaction_id"))
-    return decided.select(
-        "seq", "transaction_id", "amount_paid", "accepted",
-        (F.col("_after").cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast("decimal(19,4)")
-        .alias("balance_after"))
-
-
-def stock_decisions(baskets: DataFrame, stock: DataFrame) -> DataFrame:
-    """Streaming decisions of basket entries against opening stock."""
-    b = baskets.where(F.col("seq").isNotNull()).dropDuplicates(["seq"])
-    entries = b.select(
+def stock_entries(baskets: DataFrame) -> DataFrame:
+    """Basket entries that change stock; a missing quantity counts as one."""
+    return baskets.where(F.col("seq").isNotNull()).select(
         "seq", F.posexplode("product_ids").alias("position", "product_id"), "quantities",
     ).select(
         "seq", F.col("position").cast("int").alias("position"), "product_id",
         F.coalesce(F.get(F.col("quantities"), F.col("position")), F.lit(1)).cast("int")
         .alias("delta"),
-    ).where((F.col("product_id") > 0) & (F.col("delta") > 0)).withColumn(
-        "_u", F.col("delta").cast("long"))
-    opening = stock.select("product_id", F.col("stock_quantity").cast("long").alias("_s0"))
-    fields = [T.StructField("product_id", T.LongType()), T.StructField("seq", T.LongType()),
-              T.StructField("position", T.IntegerType()), T.StructField("delta", T.IntegerType())]
-    decided = _admit(entries, opening, "product_id", ["seq", "position"], fields)
-    return decided.select("seq", "position", "product_id", "delta", "accepted",
-                          F.col("_after").cast("int").alias("stock_after"))
-
-
-def run_to_table(decisions: DataFrame, output: str, checkpoint: str,
-                 available_now: bool = True) -> None:
-    """Append decisions to a Parquet table with exactly-once file-sink semantics."""
-    writer = (decisions.writeStream.format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    ).where((F.col("product_id") > 0) & (F.col("delta") > 0))
+
+
+def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None],
+               checkpoint: str) -> None:
+    """Pass all available input to ``handle`` in micro-batches and wait for the end."""
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _admit(stream: DataFrame, key: str, order: list[str], amount: str,
+           stored: Callable[[], DataFrame], decide: Callable[[DataFrame, DataFrame], DataFrame],
+           output: str, checkpoint: str) -> None:
+    spark = stream.sparkSession
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        own = f"batch={batch_id:012d}"
+        batch.write.mode("append").parquet(f"{output}/requests/{own}")
+        keys = spark.read.parquet(f"{output}/requests/{own}").select(key).distinct()
+        stored().select(key, amount).join(keys, key, "left_semi").write.mode("append").parquet(
+            f"{output}/opening/{own}")
+        requests = spark.read.parquet(f"{output}/requests").drop("batch").join(
+            keys, key, "left_semi").dropDuplicates(order)
+        opening = spark.read.parquet(f"{output}/opening").join(keys, key, "left_semi").groupBy(
+            key).agg(F.min(F.struct("batch", amount))[amount].alias(amount))
+        decide(requests, opening).withColumn("decided_at", F.current_timestamp()).write.mode(
+            "append").parquet(f"{output}/decisions/{own}")
+
+    run_to_end(stream, admit, checkpoint)
+
+
+def admit_payments(requests: DataFrame, ledger: Callable[[], DataFrame], output: str,
+                   checkpoint: str) -> None:
+    """Decide a stream of payment requests against the balances of ``ledger()``.
+
+    ``ledger`` is read anew in each micro-batch, so sales opened since the
+    start are known. Malformed rows are not decided.
+    """
+    def decide(asked: DataFrame, opening: DataFrame) -> DataFrame:
+        return writes.apply_payments(
+            Tables(asked.sparkSession, None, {"shop_transactions": opening}), asked).output
+
+    stream = requests.where(~malformed_requests(requests)).select(
+        "seq", "transaction_id", "amount_paid")
+    _admit(stream, "transaction_id", ["seq"], "remaining_balance", ledger, decide, output, checkpoint)
+
+
+def admit_stock(baskets: DataFrame, products: Callable[[], DataFrame], output: str,
+                checkpoint: str) -> None:
+    """Decide a stream of basket entries against the stock of ``products()``."""
+    def decide(asked: DataFrame, opening: DataFrame) -> DataFrame:
+        return writes.apply_stock_deltas(
+            Tables(asked.sparkSession, None, {"product": opening}), asked).output
+
+    _admit(stock_entries(baskets), "product_id", ["seq", "position"], "stock_quantity", products,
+           decide, output, checkpoint)
+
+
+def latest_decisions(spark: SparkSession, output: str, order: list[str]) -> DataFrame:
+    """The current decision of every request that was stored under ``output``."""
+    decisions = spark.read.parquet(f"{output}/decisions")
+    columns = [c for c in decisions.columns if c not in ("batch", "decided_at")]
+    return decisions.groupBy(*order).agg(
+        F.max_by(F.struct(*columns), F.struct("batch", "decided_at")).alias("_latest")
+    ).select("_latest.*")

@@ -1,20 +1,25 @@
 """Streams equal their batch twins, also when input arrives in parts with a restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal as D
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from optiledger.plans import reports, writes
 from optiledger.sources.tables import load_db
-from optiledger.streaming import admission, jobs
+from optiledger.streaming import jobs
 
 
-def _copy_split(src, dst, name, parts):
-    """Copy a table into a folder of part files, in stored row order."""
+def _copy_split(src, dst, name, parts, shuffled=False):
+    """Copy a table into a folder of part files, in stored or in random row order."""
     table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+    if shuffled:
+        table = table.take(np.random.default_rng(5).permutation(table.num_rows))
     os.makedirs(os.path.join(dst, f"{name}.parquet"))
     step = -(-table.num_rows // parts)
     paths = []
@@ -33,28 +38,19 @@ def test_stream_balances_equals_batch(spark, sf0001):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_stream_stock_survives_a_restart(spark, sf0001):
+def test_stream_stock_survives_restarts_and_mixed_up_arrival(spark, sf0001):
     src = tempfile.mkdtemp(prefix="stream-src-")
-    for t in ("product",):
-        shutil.copy(os.path.join(sf0001, f"{t}.parquet"), src)
-    hold = tempfile.mkdtemp(prefix="stream-hold-")
-    parts = _copy_split(sf0001, hold, "baskets", 2)
+    shutil.copy(os.path.join(sf0001, "product.parquet"), src)
+    parts = _copy_split(sf0001, tempfile.mkdtemp(prefix="stream-hold-"), "baskets", 3, shuffled=True)
     os.makedirs(os.path.join(src, "baskets.parquet"))
     work = tempfile.mkdtemp(prefix="stream-work-")
-    product = load_db(spark, src).product
-    # first run sees only the first part, second run (same checkpoint) the rest
-    shutil.copy(parts[0], os.path.join(src, "baskets.parquet"))
-    admission.run_to_table(admission.stock_decisions(
-        admission.read_stream(spark, src, "baskets"), product),
-        f"{work}/out", f"{work}/cp")
-    shutil.copy(parts[1], os.path.join(src, "baskets.parquet"))
-    admission.run_to_table(admission.stock_decisions(
-        admission.read_stream(spark, src, "baskets"), product),
-        f"{work}/out", f"{work}/cp")
-    got = spark.read.parquet(f"{work}/out")
+    # the first run sees one file, the second one the others, each in its own micro-batch
+    for arrived in (parts[:1], parts[1:]):
+        for part in arrived:
+            shutil.copy(part, os.path.join(src, "baskets.parquet"))
+        got = jobs.stream_stock(spark, src, work, files_per_batch=1)
     db = load_db(spark, sf0001)
     expected = writes.apply_stock_deltas(db, writes.stock_changes(db, db.baskets)).output
-    assert got.count() == expected.count()
     assert sorted(map(tuple, got.select(*expected.columns).collect())) == \
         sorted(map(tuple, expected.collect()))
 
@@ -78,25 +74,40 @@ def test_stream_daily_totals_equals_batch_sums(spark, sf0001):
     assert got.count() >= summary.count()
 
 
-def test_stream_balances_survives_a_restart_and_late_replays(spark, sf0001):
+def test_stream_balances_survives_restarts_late_replays_and_mixed_up_arrival(spark, sf0001):
     src = tempfile.mkdtemp(prefix="stream-src-")
     shutil.copy(os.path.join(sf0001, "shop_transactions.parquet"), src)
-    hold = tempfile.mkdtemp(prefix="stream-hold-")
-    parts = _copy_split(sf0001, hold, "payment_requests", 3)
+    parts = _copy_split(sf0001, tempfile.mkdtemp(prefix="stream-hold-"), "payment_requests", 3,
+                        shuffled=True)
     os.makedirs(os.path.join(src, "payment_requests.parquet"))
     work = tempfile.mkdtemp(prefix="stream-work-")
-    balances = load_db(spark, src).shop_transactions
-    admission.use_rocksdb_state(spark)
     names = [os.path.basename(p) for p in parts]
     # the last file repeats the first part, so all of its requests arrive again late
-    arrivals = list(zip(parts, names)) + [(parts[0], "replay-" + names[0])]
-    for part, name in arrivals:
+    for part, name in [*zip(parts, names), (parts[0], "replay-" + names[0])]:
         shutil.copy(part, os.path.join(src, "payment_requests.parquet", name))
-        admission.run_to_table(admission.payment_decisions(
-            admission.read_stream(spark, src, "payment_requests"), balances),
-            f"{work}/out", f"{work}/cp")
-    got = spark.read.parquet(f"{work}/out")
+        got = jobs.stream_balances(spark, src, work)
     db = load_db(spark, sf0001)
     expected = writes.apply_payments(db, db.payment_requests).output.select(*got.columns)
-    assert got.count() == expected.count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_payments_on_sales_opened_after_the_first_start(spark):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+
+    def arrive(table, rows, columns):
+        frame = spark.createDataFrame(rows, columns)
+        writes.conform(frame, table).write.mode("append").parquet(f"{src}/{table}.parquet")
+
+    request = "seq long, transaction_id long, amount_paid decimal(19,4), requested_at timestamp_ntz"
+    sale = "transaction_id long, remaining_balance decimal(19,4)"
+    now = dt.datetime(2024, 12, 1)
+    arrive("shop_transactions", [(1, D(50))], sale)
+    arrive("payment_requests", [(2, 1, D(30), now), (3, 2, D(95), now)], request)
+    first = {r.seq: (r.accepted, r.balance_after) for r in jobs.stream_balances(spark, src, work).collect()}
+    assert first == {2: (True, D(20)), 3: (False, None)}
+    # sale 2 opens; a late request with a lower number takes the amount that request 2 had
+    arrive("shop_transactions", [(2, D(100))], sale)
+    arrive("payment_requests", [(4, 2, D(10), now), (1, 1, D(40), now)], request)
+    got = {r.seq: (r.accepted, r.balance_after) for r in jobs.stream_balances(spark, src, work).collect()}
+    assert got == {1: (True, D(10)), 2: (False, D(10)), 3: (True, D(5)), 4: (False, D(5))}
