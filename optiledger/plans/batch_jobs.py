@@ -307,7 +307,7 @@ def nightly_quality_audit_job(spark, source, target=None) -> DataFrame:
     folder = target or new_folder(spark, "audit")
     write_frames({f"violations/{name}": df for name, df in checks.items()}, folder)
     stored = {n: spark.read.parquet(f"{folder}/violations/{n}") for n in checks}
-    clean, bad = quality.quarantine(db, stored)
+    clean, bad = quality.quarantine(db)
     write_frames({f"quarantine/{t}": df for t, df in bad.items()}, folder)
     write_snapshot(db.replace(**clean), f"{folder}/clean")
     return quality.audit_summary(stored)

@@ -151,6 +151,12 @@ UNIQUE_KEYS: dict[str, list[tuple[str, list[str]]]] = {
 }
 
 
+def _compared(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Key parts as they are compared: text in lower case."""
+    return [F.lower(F.col(c)) if df.schema[c].dataType.typeName() == "string"
+            else F.col(c).cast("string") for c in columns]
+
+
 def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
     """Every key value held by two or more stored rows; text ignores case, NULLs never collide.
 
@@ -167,8 +173,7 @@ def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
         df = db[t]
         entries = []
         for name, cols in keys:
-            lowered = [F.lower(F.col(c)) if df.schema[c].dataType.typeName() == "string"
-                       else F.col(c).cast("string") for c in cols]
+            lowered = _compared(df, cols)
             shown = [F.col(c).cast("string") for c in cols]
             present = F.lit(True)
             if nulls_equal:
@@ -195,6 +200,36 @@ def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
     return _union(parts)
 
 
+def _parents(db: Tables) -> dict[str, list[tuple[str, DataFrame | None, Column | None]]]:
+    """Per child table: a referring column with its parent's keys, or with a condition on codes."""
+    out: dict[str, list[tuple[str, DataFrame | None, Column | None]]] = {}
+    for child, col, parent, pcol in REFERENCES:
+        out.setdefault(child, []).append(
+            (col, db[parent].select(F.col(pcol).alias(col)).distinct(), None))
+    sales = db.shop_transactions.where(F.col("transaction_type_id") == 1).select(
+        "transaction_id").distinct()
+    out.setdefault("sale_item", []).append(("transaction_id", sales, None))
+    out.setdefault("product", []).append(
+        ("product_type_id", None, F.col("product_type_id").between(1, 4)))
+    out.setdefault("shop_transactions", []).append(
+        ("transaction_type_id", None, F.col("transaction_type_id").isin(1, 2)))
+    return out
+
+
+def _with_missing(df: DataFrame, parents) -> DataFrame:
+    """Add ``_missing``: the column and value of each reference without a parent."""
+    columns, broken = df.columns, []
+    for i, (col, keys, ok) in enumerate(parents):
+        if keys is not None:
+            flag = f"_has{i}"
+            df = df.join(keys.withColumn(flag, F.lit(True)), col, "left")
+            ok = F.col(flag).isNotNull()
+        broken.append(F.when(F.col(col).isNotNull() & ~ok,
+                             F.struct(F.lit(col).alias("column_name"),
+                                      F.col(col).alias("missing_value"))))
+    return df.select(*columns, F.filter(F.array(*broken), lambda x: x.isNotNull()).alias("_missing"))
+
+
 def check_references(db: Tables) -> DataFrame:
     """Every stored row pointing at a parent that does not exist; NULL references pass.
 
@@ -203,33 +238,11 @@ def check_references(db: Tables) -> DataFrame:
     one array. Fixed code lists (product and transaction types) are checked
     in place.
     """
-    rels: dict[str, list[tuple[str, DataFrame | None, Column | None]]] = {}
-    for child, col, parent, pcol in REFERENCES:
-        rels.setdefault(child, []).append(
-            (col, db[parent].select(F.col(pcol).alias(col)).distinct(), None))
-    sales = db.shop_transactions.where(F.col("transaction_type_id") == 1).select(
-        "transaction_id").distinct()
-    rels.setdefault("sale_item", []).append(("transaction_id", sales, None))
-    rels.setdefault("product", []).append(
-        ("product_type_id", None, F.col("product_type_id").between(1, 4)))
-    rels.setdefault("shop_transactions", []).append(
-        ("transaction_type_id", None, F.col("transaction_type_id").isin(1, 2)))
     parts = []
-    for child, checks in rels.items():
-        df = db[child].select(F.col(key_column(child)).alias("row_key"),
-                              *{c for c, _, _ in checks})
-        broken = []
-        for i, (col, keys, ok) in enumerate(checks):
-            if keys is not None:
-                flag = f"_has{i}"
-                df = df.join(keys.withColumn(flag, F.lit(True)), col, "left")
-                ok = F.col(flag).isNotNull()
-            broken.append(F.when(F.col(col).isNotNull() & ~ok,
-                                 F.struct(F.lit(col).alias("column_name"),
-                                          F.col(col).alias("missing_value"))))
-        parts.append(df.select(
-            F.lit(child).alias("table_name"), "row_key",
-            F.explode(F.filter(F.array(*broken), lambda x: x.isNotNull())).alias("v"),
+    for child, parents in _parents(db).items():
+        df = db[child].select(F.col(key_column(child)).alias("row_key"), *{c for c, _, _ in parents})
+        parts.append(_with_missing(df, parents).select(
+            F.lit(child).alias("table_name"), "row_key", F.explode("_missing").alias("v"),
         ).select("table_name", "row_key", "v.column_name", "v.missing_value"))
     return _union(parts)
 
@@ -278,22 +291,58 @@ def audit_summary(checks: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def quarantine(db: Tables, checks: dict[str, DataFrame]) -> tuple[dict[str, DataFrame],
-                                                                   dict[str, DataFrame]]:
+def _marked(db: Tables, table: str, parents) -> DataFrame:
+    """The table's rows with ``_bad`` (to be quarantined) and ``_repeats`` (shares a unique key).
+
+    Of rows that share a key, one without other faults stays good. Identical
+    rows are marked alike.
+    """
+    df = db[table]
+    columns = df.columns
+    checks = (field_checks(table, columns) if table in FIELD_TABLES else []) + \
+        _rule_checks().get(table, [])
+    bad = F.lit(False)
+    for _, _, failed in checks:
+        bad = bad | F.coalesce(failed, F.lit(False))
+    if parents:
+        df = _with_missing(df, parents)
+        bad = bad | (F.size("_missing") > 0)
+    df = df.select(*columns, bad.alias("_bad"), F.lit(False).alias("_repeats"),
+                   F.xxhash64(*columns).alias("_row"))
+    for name, key in UNIQUE_KEYS.get(table, []):
+        # NULL in any part: nothing to compare
+        value = F.concat(*[x for c in _compared(df, key) for x in (F.lit("|"), c)])
+        if name == "model_or_serial":
+            value = F.when(F.col("spec_kind") != "FRAME", value)
+        df = df.withColumn("_key", value)
+        first = df.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+            F.count(F.lit(1)).alias("_n"), F.min(F.struct("_bad", "_row")).alias("_first"),
+        ).where(F.col("_n") > 1).drop("_n")
+        held = F.col("_first").isNotNull()
+        df = df.join(first, "_key", "left").select(
+            *columns, (F.col("_bad") | (held & (F.col("_row") != F.col("_first._row")))).alias("_bad"),
+            (F.col("_repeats") | held).alias("_repeats"), "_row")
+    return df.drop("_row")
+
+
+def quarantine(db: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Split every stored table into clean rows and quarantined rows.
 
-    A row is quarantined when a field, rule or reference check reports its
-    row key. Key duplicates are reported but stay, since no single copy is
-    to blame.
+    A row is quarantined when it fails a field, rule or reference check
+    itself; other rows with its key stay. Of rows that share a unique key,
+    identical ones included, all but one are quarantined.
     """
-    flagged = _union([checks[n].select("table_name", "row_key")
-                      for n in ("fields", "rules", "references")]).distinct()
     clean, bad = {}, {}
+    parents = _parents(db)
     for t in STORED_TABLES:
-        key = key_column(t)
-        keys = flagged.where(F.col("table_name") == t).select(F.col("row_key").alias(key))
-        clean[t] = db[t].join(keys, key, "left_anti")
-        bad[t] = db[t].join(keys, key, "left_semi")
+        columns = db[t].columns
+        rows = _marked(db, t, parents.get(t, []))
+        copies = rows.where(~F.col("_bad") & F.col("_repeats")).groupBy(*columns).agg(
+            F.count(F.lit(1)).cast("int").alias("_n"))
+        surplus = copies.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_n") - 1)))
+        clean[t] = rows.where(~F.col("_bad") & ~F.col("_repeats")).select(*columns).union(
+            copies.select(*columns))
+        bad[t] = rows.where("_bad").select(*columns).union(surplus.select(*columns))
     return clean, bad
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from optiledger.plans import quality
+from optiledger.plans.writes import conform
 from optiledger.schema import SCHEMAS
 from optiledger.sources.tables import Tables, load_db
 
@@ -46,6 +47,27 @@ def test_audit_summary_counts_match_the_checks(spark, sf001):
     summary = quality.audit_summary(checks)
     total = summary.agg(F.sum("violations")).first()[0]
     assert total == sum(df.count() for df in checks.values())
-    clean, bad = quality.quarantine(db, checks)
+    clean, bad = quality.quarantine(db)
     for t in clean:
         assert clean[t].count() + bad[t].count() == db[t].count()
+
+
+def test_only_faulty_rows_and_surplus_copies_are_quarantined(spark):
+    sale = spark.createDataFrame([(1, 1), (2, 1)], "transaction_id long, transaction_type_id long")
+    lines = spark.createDataFrame([
+        # made up for the test: a negative quantity beside a good line, a line stored three times,
+        # two prices for one product, and the better one of two when the other is faulty
+        (1, 1, -1, D("5")), (1, 2, 1, D("5")), (1, 3, 1, D("5")), (1, 3, 1, D("5")), (1, 3, 1, D("5")),
+        (2, 1, 1, D("5")), (2, 1, 1, D("6")), (2, 2, 0, D("5")), (2, 2, 4, D("5")),
+    ], "transaction_id long, product_id long, quantity int, unit_price decimal(19,4)")
+    products = spark.createDataFrame([(i, 1) for i in (1, 2, 3)], "product_id long, product_type_id long")
+    tables = {t: spark.createDataFrame([], SCHEMAS[t]) for t in SCHEMAS}
+    tables |= {"shop_transactions": conform(sale, "shop_transactions"),
+               "sale_item": conform(lines, "sale_item"), "product": conform(products, "product")}
+    clean, bad = quality.quarantine(Tables(spark, None, tables))
+
+    def found(df):
+        return sorted((r.transaction_id, r.product_id, r.quantity) for r in df["sale_item"].collect())
+
+    assert found(clean) == [(1, 2, 1), (1, 3, 1), (2, 1, 1), (2, 2, 4)]
+    assert found(bad) == [(1, 1, -1), (1, 3, 1), (1, 3, 1), (2, 1, 1), (2, 2, 0)]
