@@ -180,12 +180,12 @@ def dimension_lists_job(spark, source: str) -> DataFrame:
 def customer_profile(db: Tables, k: int = 5, keys: DataFrame | None = None) -> DataFrame:
     """One row per customer for the detail page.
 
-    Holds the customer's fields, the registering staff member, the number of
-    prescriptions and the latest one, and the k latest sales and repairs as
-    a nested list (newest first). Each customer's list is cut to k rows per
-    task before the shuffle, so even the walk-in account carries only k
-    rows. The full prescription list is :func:`prescription_history`
-    narrowed to the same customers.
+    Holds the customer's fields, the registering staff member, all
+    prescriptions and the k latest sales and repairs as nested lists (newest
+    first), and the number of prescriptions and the latest one. Each
+    customer's sales are cut to k rows per task before the shuffle, so even
+    the walk-in account carries only k rows; prescriptions belong to one
+    person and stay few.
     """
     from pyspark.sql import Window
 
@@ -200,7 +200,11 @@ def customer_profile(db: Tables, k: int = 5, keys: DataFrame | None = None) -> D
         F.count(F.lit(1)).alias("prescription_count"),
         F.max_by("prescription_id", F.struct("date_of_prescription", "prescription_id"))
         .alias("latest_prescription_id"),
-        F.max("date_of_prescription").alias("latest_prescription_date"))
+        F.max("date_of_prescription").alias("latest_prescription_date"),
+        F.sort_array(F.collect_list(F.struct(
+            "date_of_prescription", "prescription_id", "doctor_name", "staff_id",
+            "right_sph", "right_cyl", "right_ax", "left_sph", "left_cyl", "left_ax")), asc=False)
+        .alias("prescriptions"))
     w = Window.partitionBy("customer_id").orderBy(
         F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").desc())
     recent = (db.shop_transactions.where(F.col("transaction_type_id").isin(1, 2))
@@ -220,7 +224,9 @@ def customer_profile(db: Tables, k: int = 5, keys: DataFrame | None = None) -> D
                         "array<struct<recency:int,transaction_id:bigint,"
                         "transaction_date:timestamp_ntz,type_name:string,"
                         "total_amount:decimal(19,4),remaining_balance:decimal(19,4)>>"))
-                    .alias("recent_transactions")))
+                    .alias("recent_transactions"),
+                    F.coalesce("prescriptions", F.array().cast(rx.schema["prescriptions"].dataType))
+                    .alias("prescriptions")))
 
 
 def customer_profile_job(spark, source: str) -> DataFrame:

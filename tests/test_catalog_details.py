@@ -61,3 +61,17 @@ def test_customer_profile_keeps_five_latest(spark, sf001):
     for cid, ids in got.items():
         assert ids == latest.get(cid, [])
     assert len(got[1]) == 5
+
+
+def test_customer_profile_lists_all_prescriptions(spark, sf001):
+    listed = {}
+    for r in table(sf001, "prescription"):
+        listed.setdefault(r["customer_id"], []).append((r["prescription_id"], r["doctor_name"], r["right_sph"]))
+    got = {r.customer_id: r for r in people.customer_profile(load_db(spark, sf001)).collect()}
+    assert any(len(r.prescriptions) > 1 for r in got.values())
+    for cid, r in got.items():
+        own = [(p.prescription_id, p.doctor_name, p.right_sph) for p in r.prescriptions]
+        assert sorted(own, key=repr) == sorted(listed.get(cid, []), key=repr)
+        assert len(own) == r.prescription_count
+        dates = [p.date_of_prescription for p in r.prescriptions if p.date_of_prescription]
+        assert dates == sorted(dates, reverse=True)
