@@ -18,6 +18,7 @@ from optiledger.schema import (
     AXIS_MAX, AXIS_MIN, CYLINDER_LIMIT, PAYMENT_MAX, PAYMENT_MIN, REFERENCES, REPAIR_MAX,
     REPAIR_MIN, SPHERE_LIMIT, STORED_TABLES, key_column,
 )
+from optiledger.sources.storage import cut_lineage
 from optiledger.sources.tables import Tables, load_db
 
 FIELD_TABLES = ("staff", "customers", "materials", "product", "product_spec",
@@ -336,7 +337,7 @@ def quarantine(db: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     parents = _parents(db)
     for t in STORED_TABLES:
         columns = db[t].columns
-        rows = _marked(db, t, parents.get(t, []))
+        rows = cut_lineage(_marked(db, t, parents.get(t, [])))  # read four times
         copies = rows.where(~F.col("_bad") & F.col("_repeats")).groupBy(*columns).agg(
             F.count(F.lit(1)).cast("int").alias("_n"))
         surplus = copies.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_n") - 1)))
