@@ -1,12 +1,14 @@
 """Masked language model scores: how well both neighbours of each word predict it.
 
-Words are hashed to tokens and tokens belong to classes: the most frequent
-tokens have one of their own, the others share the rest. A small network sees
-the classes of the two words on either side of a masked word and predicts its
-class; the token within the class is as likely as it is frequent in the corpus.
-A document's score is the sum of these log-probabilities over its words.
-
-Token counts cover the corpus. The network is trained on every document once:
+Words belong to classes: the most frequent words have one of their own, the
+others share the rest. A small network sees the classes of the two words on
+either side of a masked word and predicts its class; the word within the class
+is as likely as it is frequent in the corpus. A document's score is the sum of
+these log-probabilities over its words.
+
+Every word of the corpus is counted exactly. The counts stay a distributed table
+that is joined to the documents' distinct words; only the most frequent words and
+the totals of the classes reach the driver. The network is trained on every document once:
 in each round, all tasks train copies on their share of the round's documents
 in numpy, and the copies are averaged by the number of words they saw. A
 document's round follows a hash of its text, so reruns train on the same data.
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 
 from optiledger.llm.text import hashed_counts, word_hashes
 from optiledger.session import ship_package
+from optiledger.sources.storage import cut_lineage
 
-SLOTS = 1 << 17
 CLASSES, OWN_CLASSES = 64, 48
 HIDDEN, REACH = 16, 2
 # Sixteenths of the corpus that each training round sees.
@@ -35,18 +37,23 @@ ROUNDS = (1, 3, 12)
 BATCH = 2048
 
 
-def token_ids(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(13)).astype(np.int64) & (SLOTS - 1)
+def word_classes(words: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The class of each word; ``own`` holds the words with their own class, sorted."""
+    at = np.minimum(np.searchsorted(own, words), len(own) - 1)
+    shared = OWN_CLASSES + (words >> np.uint64(13)).astype(np.int64) % (CLASSES - OWN_CLASSES)
+    return np.where(own[at] == words, at, shared)
+
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` (its hash) and ``n``, its exact number in all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [words for _, words, _ in word_hashes(batch.column(0))]
+            if found:
+                words, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-def token_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each token, and its log-probability within the class."""
-    classes = OWN_CLASSES + np.arange(SLOTS) % (CLASSES - OWN_CLASSES)
-    top = np.argsort(-counts, kind="stable")[:OWN_CLASSES]
-    classes[top] = np.arange(OWN_CLASSES)
-    smooth = counts + 0.5
-    within = smooth / np.bincount(classes, smooth, CLASSES)[classes]
-    return classes, np.log(within).astype(np.float32)
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class WindowNetwork:
@@ -101,30 +108,21 @@ class WindowNetwork:
             self.parameters += rate * gradient.parameters / (np.sqrt(squares) + 1e-6)
 
 
-def windows(texts: pa.Array, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of a column: each word's row, token, class and neighbours' classes."""
+def windows(texts: pa.Array, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of a column: each word's row, hash, class and neighbours' classes."""
     for first, words, bounds in word_hashes(texts):
         if len(words) == 0:
             continue
         row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         at = np.arange(len(words)) + REACH * (row + 1)
         padded = np.full(len(words) + REACH * (len(bounds) + 1), CLASSES)
-        tokens = token_ids(words)
-        padded[at] = classes[tokens]
+        padded[at] = word_classes(words, own)
         near = [i for i in range(-REACH, REACH + 1) if i]
-        yield row + first, tokens, padded[at], np.stack([padded[at + i] for i in near], 1)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(SLOTS, np.int64)
-    for batch in batches:
-        for _, words, _ in word_hashes(batch.column(0)):
-            total += np.bincount(token_ids(words), minlength=SLOTS)
-    return total
+        yield row + first, words, padded[at], np.stack([padded[at + i] for i in near], 1)
 
 
-def train_network(texts: DataFrame, classes) -> WindowNetwork:
-    """Train on each text of ``texts`` once; ``classes`` is a broadcast array."""
+def train_network(texts: DataFrame, own_words) -> WindowNetwork:
+    """Train on each text of ``texts`` once; ``own_words`` is a broadcast array."""
     network = WindowNetwork()
     size = len(network.parameters)
     width = -(-(size + 1) // 1024) * 1024
@@ -136,7 +134,7 @@ def train_network(texts: DataFrame, classes) -> WindowNetwork:
         def learn(batches: Iterator[pa.RecordBatch], now=now) -> np.ndarray:
             own, squares, seen = WindowNetwork(now.value.copy()), np.full(size, 1e-4, np.float32), 0
             for batch in batches:
-                for _, _, wanted, context in windows(batch.column(0), classes.value):
+                for _, _, wanted, context in windows(batch.column(0), own_words.value):
                     own.train(context, wanted, squares)
                     seen += len(wanted)
             return np.r_[own.parameters.astype(np.float64) * seen, seen, np.zeros(width - size - 1)]
@@ -154,23 +152,54 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     ship_package(spark)
     rows = df.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = rows.select("text")
-    classes, within = map(spark.sparkContext.broadcast, token_classes(hashed_counts(texts, SLOTS, _count_tokens)))
-    parameters = spark.sparkContext.broadcast(train_network(texts, classes).parameters)
+    counts = cut_lineage(count_words(texts))
+    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()]
+    own_words = spark.sparkContext.broadcast(np.sort(np.array(top, np.int64).view(np.uint64)))
+    sharing = counts.where(~F.col("word").isin(top))
+    totals = np.ones(CLASSES)
+    group = F.pmod(F.shiftrightunsigned("word", 13), F.lit(CLASSES - OWN_CLASSES))
+    for r in sharing.groupBy(group.alias("group")).agg(F.sum("n").alias("n")).collect():
+        totals[OWN_CLASSES + r.group] = r.n
+    log_totals = np.log(totals)
+    parameters = spark.sparkContext.broadcast(train_network(texts, own_words).parameters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(parameters.value)
+        """Each text's distinct words of shared classes, and one row for all its other words."""
+        network, own = WindowNetwork(parameters.value), own_words.value
         for batch in batches:
-            words, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for row, tokens, wanted, context in windows(batch.column(1), classes.value):
-                found = network.log_probability(context, wanted) + within.value[tokens]
-                words += np.bincount(row, minlength=len(words))
-                total += np.bincount(row, found, len(words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words), pa.array(total),
-                 pa.array(total / np.maximum(words, 1), mask=words == 0)],
-                names=["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
-
-    return rows.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double, mean_log_likelihood double")
+            keys = batch.column(0).to_numpy()
+            frequent, total = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+            for row, words, wanted, context in windows(batch.column(2), own):
+                found = network.log_probability(context, wanted) - log_totals[wanted]
+                total += np.bincount(row, found, len(keys))
+                rare = wanted >= OWN_CLASSES
+                frequent += np.bincount(row[~rare], minlength=len(keys))
+                row, words = row[rare], words[rare]
+                order = np.argsort(words)
+                order = order[np.argsort(row[order], kind="stable")]
+                row, words = row[order], words[order]
+                first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (words[1:] != words[:-1])][:len(row)])
+                yield _word_rows(keys[row[first]], pa.nulls(len(first), pa.int64()), words[first],
+                                 np.diff(first, append=len(row)), np.zeros(len(first)))
+            # Words with their own class are not in the joined counts, so any of them can be the key.
+            spread = own[keys % len(own)] if len(own) else np.zeros(len(keys), np.uint64)
+            yield _word_rows(keys, batch.column(1), spread, frequent, total)
+
+    found = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        score, "row long, doc_id long, word long, times long, score double")
+    # A word that occurs once adds log(1), as does one without a partner.
+    repeated = sharing.where("n > 1").select("word", F.log("n").alias("log_n"))
+    total = F.sum(F.col("score") + F.col("times") * F.coalesce("log_n", F.lit(0.0)))
+    return found.join(repeated, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("times").alias("n_tokens"), total.alias("log_likelihood"),
+    ).select("doc_id", "n_tokens", "log_likelihood",
+             F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")).alias("mean_log_likelihood"))
+
+
+def _word_rows(keys, doc_ids, words: np.ndarray, times: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), doc_ids, pa.array(words.view(np.int64)), pa.array(times), pa.array(scores)],
+        names=["row", "doc_id", "word", "times", "score"])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

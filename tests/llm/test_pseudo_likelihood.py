@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from optiledger.llm.pseudo_likelihood import WindowNetwork, score_texts
+from optiledger.llm.pseudo_likelihood import CLASSES, WindowNetwork, score_texts
 
 NOUNS, VERBS = ["cat", "dog", "bird", "fish", "horse"], ["sees", "hears", "likes", "follows"]
 
@@ -38,3 +38,13 @@ def test_probabilities_sum_to_one_and_training_helps():
     for _ in range(5):
         network.train(context, wanted, squares)
     assert network.log_probability(context, wanted).mean() > before + 1
+
+
+def test_equally_frequent_words_of_a_large_vocabulary_are_equally_likely(documents):
+    names = [f"w{i}" for i in range(200_000)]
+    rows = [(i, " ".join(names[i * 1000:(i + 1) * 1000]), "s") for i in range(200)]
+    rows += [(1000 + i, " ".join(names[:500] * 3), "s") for i in range(3)]
+    rows += [(10_000 + i, names[1000 + i], "s") for i in range(2000)]
+    got = [r.log_likelihood for r in score_texts(documents(rows)).where("doc_id >= 10000").collect()]
+    # Each of these words occurs twice, so only its class can tell its score from another's.
+    assert len(got) == 2000 and len({round(x, 3) for x in got}) <= CLASSES
