@@ -2,13 +2,15 @@
 
 Each table lives in ``<source>/<name>.parquet`` (a file or a folder of part
 files). Reads always use the declared schema from :mod:`optiledger.schema`; the
-file footer is checked against it first so that a missing column or a changed
-type fails loudly instead of turning into NULLs.
+footer of every part file is checked against it first so that a missing column
+or a changed type fails loudly instead of turning into NULLs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +27,40 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+FOOTER_READS = 16
+
+
 def check_stored_schema(spark: SparkSession, source: str, name: str) -> None:
-    """Compare the Parquet footer of a table with its declared schema.
+    """Compare the Parquet footer of every part file of a table with its declared schema.
 
-    Only footers are read. Raises :class:`SchemaMismatch` naming every missing
-    column and every type that differs.
+    Only footers are read, each in a Spark task, so any store that Spark reads
+    will do. Raises :class:`SchemaMismatch` naming every missing column and
+    every type that differs, with the number of files and one of them.
     """
-    declared = SCHEMAS[name]
-    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(source, name)).schema}
+    path = table_path(source, name)
+    table = spark.read.parquet(path)
+    files = [unquote(f) for f in table.inputFiles()]
+    found: dict[str, list[str]] = {}
+    if len(files) < 2:
+        for problem in _schema_problems(table.schema, SCHEMAS[name]):
+            found[problem] = files
+    else:
+        def check(file: str) -> list[str]:
+            # With the table's folder as base, columns stored as folder names count too.
+            return _schema_problems(spark.read.option("basePath", path).parquet(file).schema, SCHEMAS[name])
+
+        with ThreadPoolExecutor(FOOTER_READS) as pool:
+            for file, problems in zip(files, pool.map(check, files)):
+                for problem in problems:
+                    found.setdefault(problem, []).append(file)
+    if found:
+        raise SchemaMismatch(f"{name}: " + "; ".join(
+            f"{problem} ({len(where)} of {len(files)} files, such as {where[0]})" if where else problem
+            for problem, where in found.items()))
+
+
+def _schema_problems(schema: T.StructType, declared: T.StructType) -> list[str]:
+    stored = {f.name: f.dataType for f in schema}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -42,8 +70,7 @@ def check_stored_schema(spark: SparkSession, source: str, name: str) -> None:
                 f"column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-    if problems:
-        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    return problems
 
 
 def _same_type(a: T.DataType, b: T.DataType) -> bool:

@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from optiledger.schema import STORED_TABLES, TABLES
 from optiledger.sources.snapshots import read_snapshot_table, write_snapshot
@@ -38,6 +39,23 @@ def test_table_counts_equal_parquet_row_counts(spark, sf0001):
         assert counts[name] == pq.ParquetFile(os.path.join(sf0001, f"{name}.parquet")).metadata.num_rows
 
 
+def test_a_column_missing_in_one_part_file_fails_the_read(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="badpart-")
+    path = os.path.join(folder, "materials.parquet")
+    good = load_table(spark, sf0001, "materials").repartition(3)
+    good.write.parquet(path)
+    assert load_table(spark, folder, "materials", check=True).count() == good.count()
+    for part, change in enumerate([good.drop("description"),
+                                   good.withColumn("material_id", F.col("material_id").cast("string"))]):
+        folder = tempfile.mkdtemp(prefix="badpart-")
+        path = os.path.join(folder, "materials.parquet")
+        # made up for the test: the last part is written with another schema, in a folder with a blank and a colon
+        good.withColumn("at", F.lit("a b:0")).write.partitionBy("at").parquet(path)
+        change.coalesce(1).withColumn("at", F.lit("a b:1")).write.mode("append").partitionBy("at").parquet(path)
+        with pytest.raises(SchemaMismatch, match=["missing column description", "material_id is string"][part]):
+            load_table(spark, folder, "materials")
+
+
 def test_a_changed_type_fails_the_read(spark):
     folder = tempfile.mkdtemp(prefix="badtable-")
     # made up for the test: a staff table whose salary is stored as text
