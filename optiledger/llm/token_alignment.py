@@ -15,138 +15,124 @@ Of two linked tokens, one is a suffix of the other. The vocabularies therefore
 bound the number of distinct pairs, and with it what is broadcast, whatever
 the size of the corpus.
 
-Neither tokenizer joins a letter to a blank after it, so texts are cut there
-and each worker remembers recent segments. A text that is null, empty, or
-not kept byte for byte by both tokenizers has no tokens. Rows with a null or
-repeated id are treated like all others; other columns are not read.
+Neither tokenizer joins a letter to a blank after it, so texts are cut there,
+and each distinct segment of a batch is aligned once. A text that is null,
+empty, or not kept byte for byte by both tokenizers has no tokens. Rows with a
+null or repeated id are treated like all others; other columns are not read.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optiledger.llm.perfect_hash import PerfectHash, perfect_hash
-from optiledger.llm.text import COUNTER_BLOCK, hashed_counts
+from optiledger.llm.text import COUNTER_BLOCK, hashed_counts, text_buffers
 from optiledger.session import ship_package
 from optiledger.sources.storage import cut_lineage
 
-FILE_A, FILE_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
-# Segments and their characters that each worker keeps between batches.
-REMEMBERED_SEGMENTS, REMEMBERED_CHARS = 400_000, 8_000_000
+FILE_A, FILE_B = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+# The split pattern that belongs to the rank file of tokenizer A.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters that are encoded in one call.
-CALL_CHARS = 50_000
+CALL_CHARS = 100_000
 
+# Texts where a blank follows white space, or that are empty, are cut more carefully.
+_LOOSE = r"^ |^$|[\s\x0b\x1c-\x1f\x{85}\p{Z}] | $"
+_OPEN_END = r"^$|[\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
 _SEGMENT_ENDS = re.compile(r"(?<=\S)(?= )")
 
 
-def byte_level_symbols() -> dict[str, int]:
-    """The character that byte-level vocabularies write for each byte.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the
-    characters from 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def piece_bytes(model, i: int) -> bytes:
     """What a SentencePiece id stands for in the text."""
     piece = model.id_to_piece(i)
     return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
 
 
+def segments(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before the blanks that follow a letter or sign, without these blanks."""
+    texts = pc.fill_null(texts, "")
+    loose = pc.match_substring_regex(texts, _LOOSE)
+    cut = pc.split_pattern(texts.filter(pc.invert(loose)), " ")
+    careful = [[s[1:] for s in _SEGMENT_ENDS.split(" " + t)] if t else [] for t in texts.filter(loose).to_pylist()]
+    order = np.argsort(loose.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([cut, pa.array(careful, cut.type)]).take(pa.array(np.argsort(order)))
+
+
+@dataclass
+class Aligned:
+    """The distinct segments of a batch, and which of them make up each text."""
+
+    # Tokens of A, tokens of B and groups of each segment.
+    sizes: np.ndarray
+    # Pairs of linked ids, segment by segment.
+    links: np.ndarray
+    groups: pa.Array
+    segment: np.ndarray
+    bounds: np.ndarray
+
+
 class Aligner:
-    """Aligns texts segment by segment and remembers the segments."""
+    """Aligns the tokens of two tokenizers by the bytes they cover."""
 
-    def __init__(self, definition_a: str, model_b: bytes):
+    def __init__(self, ranks_a: bytes, model_b: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(definition_a)
-        self.a.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_a.splitlines())}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
-        byte = byte_level_symbols()
-        tokens = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(map(byte.__getitem__, t)) for t in tokens]
-        self.bytes_b = [piece_bytes(self.b, i) for i in range(self.b.vocab_size())]
-        self.size_a, self.size_b = np.array([*map(len, self.bytes_a)]), np.array([*map(len, self.bytes_b)])
+        self.bytes_a = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        self.bytes_b = pa.array([piece_bytes(self.b, i) for i in range(self.b.vocab_size())], pa.binary())
+        self.size_a, self.size_b = (pc.binary_length(x).to_numpy().astype(np.int64) for x in (self.bytes_a, self.bytes_b))
         # How ids are written inside and at the end of a group, for A and then for B.
-        self.written = [f"{i}{mark}" for tokens, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))
-                        for mark in marks for i in range(len(tokens))]
-        self.written_size = np.array([*map(len, self.written)])
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.chars = 0
-        self.groups: list[str] = []
-        # Tokens of A, tokens of B and groups of each segment; -1 for segments that are not kept byte for byte.
-        self.sizes = np.zeros((3, 0), np.int64)
-        self.open = np.zeros(0, bool)
-        self.links = np.zeros(0, np.int64)
-
-    def segments(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The numbers of each text's segments; none for texts without tokens."""
-        if len(self.number) > REMEMBERED_SEGMENTS or self.chars > REMEMBERED_CHARS:
-            self.forget()
-        words = [t.split(" ") if t else [] for t in texts]
-        self.learn(list(set().union(*words).difference(self.number)))
-        rows = [np.fromiter(map(self.number.__getitem__, w), np.int64, len(w)) for w in words]
-        # A segment must not end in white space if another follows.
-        for i, row in enumerate(rows):
-            if self.open[row[:-1]].any():
-                words = [s[1:] for s in _SEGMENT_ENDS.split(" " + texts[i])]
-                self.learn(list(set(words).difference(self.number)))
-                rows[i] = row = np.array([self.number[w] for w in words])
-            if (self.sizes[0, row] < 0).any():
-                rows[i] = row[:0]
-        return rows
-
-    def learn(self, words: list[str]) -> None:
-        """Align new segments, each given without the blank before it."""
-        open_ = [w == "" or w[-1].isspace() for w in words]
-        calls = [[w] for w, o in zip(words, open_) if o]
-        call, size = [], 0
-        for w in (w for w, o in zip(words, open_) if not o):
-            call.append(w)
-            size += len(w) + 1
-            if size > CALL_CHARS:
-                calls.append(call)
-                call, size = [], 0
-        if call:
-            calls.append(call)
-        found = [part for c in calls for part in self.align(c)]
-        if found:
-            self.sizes = np.concatenate([self.sizes, *[f[0] for f in found]], axis=1)
-            self.links = np.concatenate([self.links, *[f[1] for f in found]])
-            self.groups += [g for f in found for g in f[2]]
-            learnt = [w for c in calls for w in c]
-            self.number.update(zip(learnt, range(len(self.number), len(self.number) + len(learnt))))
-            self.open = np.concatenate([self.open, [w == "" or w[-1].isspace() for w in learnt]])
-            self.chars += sum(map(len, learnt))
-
-    def align(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+        self.written = pa.array([f"{i}{mark}" for known, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))
+                                 for mark in marks for i in range(len(known))])
+
+    def batch(self, texts: pa.Array) -> Aligned:
+        """Align a column of texts; those that are not kept byte for byte get no segments."""
+        cut = segments(texts)
+        bounds = cut.offsets.to_numpy().astype(np.int64)
+        coded = cut.flatten().dictionary_encode()
+        words, segment = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        # Segments that end in white space are encoded alone.
+        alone = pc.match_substring_regex(words, _OPEN_END).to_numpy(zero_copy_only=False)
+        joined = np.flatnonzero(~alone)
+        chars = np.cumsum(pc.utf8_length(words).to_numpy()[joined].astype(np.int64) + 1) // CALL_CHARS
+        calls = [*np.flatnonzero(alone)[:, None], *np.split(joined, np.flatnonzero(np.diff(chars)) + 1)]
+        found = [part for c in calls if len(c) for part in self.align(words.take(pa.array(c)))]
+        sizes = np.concatenate([np.zeros((3, 0), np.int64), *[f[0] for f in found]], axis=1)
+        links = np.concatenate([np.zeros(0, np.int64), *[f[1] for f in found]])
+        groups = pa.concat_arrays([pa.array([], pa.large_string()), *[f[2] for f in found]])
+        place = np.zeros(len(words), np.int64)
+        place[np.concatenate(calls)] = np.arange(len(words))
+        segment = place[segment]
+
+        lost = np.r_[0, np.cumsum(sizes[0, segment] < 0)]
+        lengths = np.diff(bounds)
+        kept = lost[bounds[1:]] == lost[bounds[:-1]]
+        return Aligned(sizes, links, groups, segment[np.repeat(kept, lengths)], np.r_[0, np.cumsum(lengths * kept)])
+
+    def align(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Sizes, links and written groups of segments that are encoded as one text."""
-        text = " ".join(words)
+        text = " ".join(words.to_pylist())
         data = b" " + text.encode()
-        a = np.array(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids)
+        a = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
         b = np.array(self.b.encode(text, num_threads=1) or [self.b.piece_to_id("▁")])
-        if any(b"".join(map(known.__getitem__, ids.tolist())) != data
+        if any(text_buffers(known.take(pa.array(ids)))[0].tobytes() != data
                for known, ids in ((self.bytes_a, a), (self.bytes_b, b))):
             if len(words) == 1:
-                yield np.array([[-1], [0], [0]]), np.zeros(0, np.int64), [""]
+                yield np.array([[-1], [0], [0]]), np.zeros(0, np.int64), pa.array([""], pa.large_string())
             else:
                 yield from self.align(words[:len(words) // 2])
                 yield from self.align(words[len(words) // 2:])
@@ -155,26 +141,29 @@ class Aligner:
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         last_a, last_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        word = np.searchsorted(np.cumsum([1 + len(w.encode()) for w in words]), cuts)
+        word = np.searchsorted(np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1), cuts)
         sizes = np.stack([np.bincount(word[g], minlength=len(words)) for g in (group_a, group_b, np.arange(len(cuts)))])
 
-        code_a = a + len(self.size_a) * np.isin(np.arange(len(a)), last_a)
-        code_b = b + 2 * len(self.size_a) + len(self.size_b) * np.isin(np.arange(len(b)), last_b)
+        code_a, code_b = a.copy(), b + 2 * len(self.size_a)
+        code_a[last_a] += len(self.size_a)
+        code_b[last_b] += len(self.size_b)
         codes = np.zeros(len(a) + len(b), np.int64)
         codes[np.arange(len(a)) + np.r_[0, last_b + 1][group_a]] = code_a
         codes[np.arange(len(b)) + last_a[group_b] + 1] = code_b
-        written = "".join(map(self.written.__getitem__, codes.tolist()))
-        ends = np.cumsum(self.written_size[codes])[np.cumsum(sizes[0] + sizes[1]) - 1].tolist()
-        yield sizes, a[last_a] * len(self.size_b) + b[last_b], [written[i:j] for i, j in zip([0, *ends], ends)]
+        written, ends = text_buffers(self.written.take(pa.array(codes)))
+        ends = np.r_[0, ends[np.cumsum(sizes[0] + sizes[1])]]
+        groups = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(written))
+        yield sizes, a[last_a] * len(self.size_b) + b[last_b], groups
 
 
-_aligners: dict[int, Aligner] = {}
+_aligners: dict[tuple[int, int], Aligner] = {}
 
 
-def _aligner(definition_a: str, model_b: bytes) -> Aligner:
-    key = zlib.crc32(model_b, zlib.crc32(definition_a.encode()))
+def _aligner(ranks_a: bytes, model_b: bytes) -> Aligner:
+    """The worker's aligner for these files, kept between its tasks."""
+    key = hash(ranks_a), hash(model_b)
     if key not in _aligners:
-        _aligners[key] = Aligner(definition_a, model_b)
+        _aligners[key] = Aligner(ranks_a, model_b)
     return _aligners[key]
 
 
@@ -183,13 +172,12 @@ def _tally(files):
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            rows = aligner.segments(batch.column(1).to_pylist())
-            uses = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=len(aligner.number))
-            links = np.repeat(uses, aligner.sizes[2])
-            pairs, at = np.unique(aligner.links[links > 0], return_inverse=True)
+            found = aligner.batch(batch.column(1))
+            uses = np.repeat(np.bincount(found.segment, minlength=found.sizes.shape[1]), found.sizes[2])
+            pairs, at = np.unique(found.links, return_inverse=True)
             counts = np.zeros(len(pairs), np.int64)
-            np.add.at(counts, at, links[links > 0])
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["key", "n"])
+            np.add.at(counts, at, uses)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[counts > 0]), pa.array(counts[counts > 0])], names=["key", "n"])
     return tally
 
 
@@ -232,17 +220,18 @@ def _look_up(files, known):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, links = _aligner(*files.value), known.value
         for batch in batches:
-            rows = aligner.segments(batch.column(1).to_pylist())
-            counts = links.of(aligner.links)
-            best = counts == links.highest[aligner.links % len(links.highest)]
-            ends = np.cumsum(aligner.sizes[2])
-            worth = [np.diff(np.r_[0, np.cumsum(x)][np.r_[0, ends]]) for x in (best, counts)]
-            by_segment = np.stack([*aligner.sizes, aligner.sizes[2], *worth])
-            totals = np.array([by_segment[:, row].sum(axis=1) for row in rows]).reshape(-1, 6)
-            written = ("".join(map(aligner.groups.__getitem__, row.tolist()))[:-1] for row in rows)
-            digests = [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written]
+            found = aligner.batch(batch.column(1))
+            counts = links.of(found.links)
+            best = counts == links.highest[found.links % len(links.highest)]
+            ends = np.r_[0, np.cumsum(found.sizes[2])]
+            worth = [np.diff(np.r_[0, np.cumsum(x)][ends]) for x in (best, counts)]
+            n_a, n_b, n_groups, n_best, count_sum = (
+                pa.array(np.diff(np.r_[0, np.cumsum(x[found.segment])][found.bounds])) for x in (*found.sizes, *worth))
+            written, ends = text_buffers(found.groups.take(pa.array(found.segment)))
+            ends = ends[found.bounds].tolist()
+            digests = [hashlib.sha256(written[i:j - 1]).hexdigest() if i < j else "" for i, j in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(totals[:, i]) for i in range(6)], pa.array(digests, pa.string())],
+                [batch.column(0), n_a, n_b, n_groups, n_groups, n_best, count_sum, pa.array(digests, pa.string())],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
     return look_up
 
@@ -251,13 +240,15 @@ def align_tokenizers(df: DataFrame, file_a: str, file_b: str, id_column: str = "
                      text_column: str = "text") -> DataFrame:
     """How two tokenizers align on each text, and how common its links are.
 
+    ``file_a`` holds the ranks of the byte-level BPE, ``file_b`` the SentencePiece model.
+
     Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``
     (links whose count is the highest of their B id), ``count_sum`` and
     ``groups_sha256``.
     """
     spark = df.sparkSession
     ship_package(spark)
-    with open(file_a, encoding="utf-8") as a, open(file_b, "rb") as b:
+    with open(file_a, "rb") as a, open(file_b, "rb") as b:
         contents = a.read(), b.read()
     files = spark.sparkContext.broadcast(contents)
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))

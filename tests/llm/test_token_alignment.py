@@ -5,9 +5,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from optiledger.llm import token_alignment
 from optiledger.llm.perfect_hash import perfect_hash
-from optiledger.llm.token_alignment import FILE_A, FILE_B, align_tokenizers, byte_level_symbols, piece_bytes
+from optiledger.llm.token_alignment import FILE_A, FILE_B, align_tokenizers, piece_bytes
+
+
+def byte_level_symbols():
+    """The byte of each character in byte-level vocabularies."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +22,7 @@ def tokenizers():
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    a = Tokenizer.from_file(os.path.join(folder, FILE_A))
+    a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     return a, sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, FILE_B))
 
@@ -50,7 +56,7 @@ ODD = [None, "", " ", "  ", "a", " a", "a ", "a  b", "x\n y\t z", "a \n\n b", "\
        "é ö ﬁ 汉字 \U0001F600", "one  two　 three", "a\r\nb\r\n", "x" * 30_000, "word " * 20_000, "1234567890 !!! ...", "\x00 \x1c \x1d"]
 
 
-def test_equals_whole_texts_cut_byte_by_byte(spark, documents, tokenizers, monkeypatch):
+def test_equals_whole_texts_cut_byte_by_byte(spark, documents, tokenizers):
     rows = [(i, t, "s") for i, t in enumerate(ODD * 2)] + [(None, "a b", "s"), (3, "the same id", "s")]
     got = align_tokenizers(documents(rows, ", n int, key int").repartition(3),
                            *[os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (FILE_A, FILE_B)]).collect()
@@ -69,16 +75,6 @@ def test_equals_whole_texts_cut_byte_by_byte(spark, documents, tokenizers, monke
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
-def test_forgetting_segments_changes_nothing(tokenizers, monkeypatch):
-    monkeypatch.setattr(token_alignment, "REMEMBERED_SEGMENTS", 3)
-    folder = os.environ["TOKENIZER_DIR"]
-    aligner = token_alignment.Aligner(open(os.path.join(folder, FILE_A), encoding="utf-8").read(),
-                                      open(os.path.join(folder, FILE_B), "rb").read())
-    for text in ODD + ["one two three four"] * 2:
-        row, = aligner.segments([text])
-        assert aligner.sizes[0, row].sum() == sum(len(a) for a, _ in by_hand(text, *tokenizers))
-
-
 def test_empty_table(documents):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (FILE_A, FILE_B)]
     assert align_tokenizers(documents([]), *files).count() == 0
