@@ -21,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from optiledger.session import ship_package
 
@@ -88,35 +87,39 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield finished(open_row, np.array([open_size]))
 
 
-def distinct_contents(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      carry: list[str] | None = None) -> DataFrame:
-    """One row per distinct text: the row that stays.
+def distinct_contents(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per distinct text: ``keep_id``, ``keep_chars``, ``group_size`` and ``text_sha256``.
 
-    Returns the ``carry`` columns (all columns by default) under their own
-    names inside the struct ``kept``, with ``keep_id``, ``keep_chars``,
-    ``group_size`` and ``text_sha256``.
+    Only ids travel with the texts; callers join the rows that stay.
     """
     ship_package(df.sparkSession)
-    names = df.columns if carry is None else carry
-    kept = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.lit(None).cast("string")
     rows = df.select(
-        kept.alias("_kept"), F.col(id_column).cast("long").alias("_id"),
+        F.col(id_column).cast("long").alias("_id"),
         F.length(F.coalesce(F.col(text_column), F.lit(""))).cast("long").alias("_chars"),
         normalised(text_column).alias("_content"), F.lit(1).cast("long").alias("_copies"))
     merged = rows.mapInArrow(_merge_batch, rows.schema).withColumns({
         "_prefix": F.substring("_content", 1, SPLITTER_CHARS), "_hash": F.xxhash64("_content")})
     placed = merged.repartitionByRange("_prefix", "_hash").sortWithinPartitions(
         "_prefix", "_hash", "_content", F.desc("_chars"), F.asc_nulls_last("_id"))
-    schema = T.StructType([merged.schema[c] for c in ("_kept", "_id", "_chars")]
-                          + [T.StructField("_group_size", T.LongType()), T.StructField("_sha256", T.StringType())])
-    return placed.mapInArrow(_compare_neighbours, schema).select(
-        F.col("_kept").alias("kept"), F.col("_id").alias("keep_id"), F.col("_chars").alias("keep_chars"),
+    return placed.mapInArrow(_compare_neighbours, "_id long, _chars long, _group_size long, _sha256 string").select(
+        F.col("_id").alias("keep_id"), F.col("_chars").alias("keep_chars"),
         F.col("_group_size").alias("group_size"), F.col("_sha256").alias("text_sha256"))
 
 
 def drop_exact_copies(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay, with all their columns."""
-    return distinct_contents(df, id_column, text_column).select("kept.*")
+    """The rows of ``df`` that stay, with all their columns.
+
+    Rows that share id, length and content with the one that stays count as
+    repeats of it, and one of them is kept.
+    """
+    kept = distinct_contents(df, id_column, text_column).select(
+        F.struct("keep_id", "keep_chars", "text_sha256").alias("_kept"))
+    key = F.struct(F.col(id_column).cast("long").alias("keep_id"),
+                   F.length(F.coalesce(F.col(text_column), F.lit(""))).cast("long").alias("keep_chars"),
+                   F.sha2(normalised(text_column), 256).alias("text_sha256"))
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), key.alias("_key"))
+    rows = rows.join(kept, F.col("_key").eqNullSafe(F.col("_kept")), "left_semi")
+    return rows.dropDuplicates(["_key"]).select("_row.*")
 
 
 def copy_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -124,7 +127,7 @@ def copy_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
     Exactly one row of each group is ``kept``, also where rows repeat an id.
     """
-    groups = distinct_contents(df, id_column, text_column, carry=[]).drop("kept")
+    groups = distinct_contents(df, id_column, text_column)
     rows = df.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.length(F.coalesce(F.col(text_column), F.lit(""))).cast("long").alias("_chars"),

@@ -17,13 +17,16 @@ A null text is empty; an empty document is one end token.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,28 +38,74 @@ from optiledger.sources.storage import cut_lineage
 CAPACITY = 4096
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Token ids of recent words, kept by each worker between its tasks.
-REMEMBERED_WORDS = 300_000
+# Ends a word in the rank table; words never hold it.
+WORD_END = b"\n"
 
-_words: dict[int, dict[bytes, bytes]] = {}
 
+class WordEncoder:
+    """Token ids of words, for a BPE that marks the last token of a word.
 
-def encode_texts(tokenizer, texts: Iterator[bytes], remembered: dict[bytes, bytes]) -> Iterator[bytes]:
+    Words of letters only are encoded together by their merge
+    ranks, which takes an eighth of the time; the tokenizer itself does the rest.
+    """
+
+    def __init__(self, definition: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        model = json.loads(definition)["model"]
+        suffix = model["end_of_word_suffix"]
+        special = {t["content"] for t in json.loads(definition)["added_tokens"]}
+        # Byte-level vocabularies write each byte as one character.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {}
+        for token, i in model["vocab"].items():
+            if token not in special:
+                whole = token.removesuffix(suffix) or token
+                ranks[bytes(map(byte.__getitem__, whole)) + (WORD_END if whole != token else b"")] = i
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for token, i in ranks.items() if len(token) > 1 and token.endswith(WORD_END)]] = True
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as little-endian 32-bit numbers."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        # The tokenizer lower-cases each letter by itself, so a sigma never takes its final form.
+        lower = [w.lower() for w in listed]
+        plain = np.array([w.isalpha() and is_normalized("NFC", w) and "Σ" not in v for v, w in zip(listed, lower)], bool)
+        ids = self.words.encode_to_numpy("".join(f"{w}\n" for w, p in zip(lower, plain) if p), disallowed_special=())
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        encoded = self.tokenizer.encode_batch_fast([w for w, p in zip(listed, plain) if not p], add_special_tokens=False)
+        rest = [np.asarray(e.ids, "<u4") for e in encoded]
+        ends = np.r_[0, ends, len(ids) + np.cumsum([len(x) for x in rest], dtype=np.int64)].astype(np.int64) * 4
+        data = np.concatenate([ids.astype("<u4"), *rest])
+        order = np.argsort(np.argsort(~plain, kind="stable"))
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(data)]).take(pa.array(order))
+
+
+def encode_texts(encoder: WordEncoder, texts: pa.Array) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit numbers.
 
-    The tokenizer never joins words across blanks, so words are encoded once
-    and looked up afterwards.
+    The tokenizer ignores case and never joins words across blanks, nor a
+    letter to the signs after it, so each distinct word of a batch is encoded once.
     """
-    for text in texts:
-        words = text.split()
-        new = list({w for w in words if w not in remembered})
-        if new:
-            if len(remembered) + len(new) > REMEMBERED_WORDS:
-                remembered.clear()
-                new = list(set(words))
-            encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            remembered.update(zip(new, (np.asarray(e.ids, dtype="<u4").tobytes() for e in encoded)))
-        yield b"".join(map(remembered.__getitem__, words))
+    # Special tokens stay as they are, and none may arise from other text.
+    loose = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([^\s\pL\pM\pN]+)(\s|$)", r"\1 \2\3")
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, loose)
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    raw, ends = text_buffers(encoder.encode(coded.dictionary).take(coded.indices))
+    ends = ends[words.offsets.to_numpy()]
+    for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        yield raw[a:b].tobytes()
+
+
+_encoders: dict[int, WordEncoder] = {}
 
 
 def token_pieces(df: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -69,16 +118,12 @@ def token_pieces(df: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
     end = np.array([end_token], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        remembered = _words.setdefault(zlib.crc32(definition.value.encode()), {})
+        key = hash(definition.value)
+        if key not in _encoders:
+            _encoders[key] = WordEncoder(definition.value)
         for batch in batches:
-            raw, ends = text_buffers(batch.column(1))
-            texts = (raw[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:]))
             rows = []
-            for row, ids in enumerate(encode_texts(tokenizer, texts, remembered)):
+            for row, ids in enumerate(encode_texts(_encoders[key], batch.column(1))):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start:4 * (start + capacity)]

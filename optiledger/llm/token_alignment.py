@@ -125,7 +125,7 @@ class Aligner:
 
     def align(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Sizes, links and written groups of segments that are encoded as one text."""
-        text = " ".join(words.to_pylist())
+        text = " ".join(words.to_numpy(zero_copy_only=False))
         data = b" " + text.encode()
         a = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
         b = np.array(self.b.encode(text, num_threads=1) or [self.b.piece_to_id("▁")])

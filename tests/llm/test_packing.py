@@ -37,7 +37,8 @@ def tokenizer_path():
 
 def test_pieces_hold_the_tokenizer_s_ids(documents, tokenizer_path):
     texts = ["It's 12 o'clock, <|endoftext|> ÀÉ ﬁ x y a\x1cb c İI ΑΣ", None, "", " \n", "é long " * 3000,
-             "x" * 50_000] + ["again"] * 300
+             "x" * 50_000, "Wait... no., yes.\n5. Ends. <|ENDOFTEXT|>, <|endoftext|>. e\u0301t\u00e9. \u2026. I\u0307 ok,",
+             "don't. it's, 's. 'S 3,14 a.b. c,,"] + ["again"] * 300
     rows = [(i, t, "s") for i, t in enumerate(texts)] + [(3, "repeated id", "s"), (None, "null id", "s")]
     got = pack_documents(documents(rows, ", length int"), tokenizer_path).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path)
