@@ -8,11 +8,13 @@ unless one collection has no half key in common, so the chance to miss them is
 at most 2 * (1 - s**3)**10: 0.0002 at 0.85, far less above. Half keys of the
 first collection that only one document has are dropped before keys are formed.
 
-Candidates are verified on their full shingle sets, in two passes. First each
-document meets the closest of the documents that lead its tables, which joins
-most of a large group. Then all pairs are verified that share a table but still
-lie in different groups, so no group, however large, is spread into all its
-pairs. Lengths and 512-bit parities of the sets sort out pairs that cannot link.
+Candidates are verified on their full shingle sets. In a few rounds, each
+document meets the closest of the documents that lead its tables and lie in
+another group than its own; other leaders are drawn each time. This joins most
+of a large group by few pairs. Then all pairs are verified that share a table
+but still lie in different groups, so no group, however large, is spread into
+all its pairs. Lengths and 512-bit parities of the sets sort out pairs that
+cannot link.
 
 Equal sets are handled as one. A null text has no words; texts without words
 are linked with nothing. Rows with a null id are returned but link nothing.
@@ -35,6 +37,7 @@ from optiledger.session import ship_package
 from optiledger.sources.storage import cut_lineage
 
 HALF_KEYS, MINHASHES = 10, 3
+LEADER_ROUNDS = 3
 # Shingles that are hashed at a time, to bound the memory of long texts.
 SLICE = 1 << 14
 
@@ -79,43 +82,54 @@ def _sketches(size: int):
 
 
 def table_keys(nodes: DataFrame) -> DataFrame:
-    """The table keys of each set that may have a partner: ``key``, ``node``, ``n``."""
-    halves = nodes.select("node", "n", "second", F.explode("first").alias("half"))
+    """The table keys of each set that may have a partner: ``key``, ``node``."""
+    halves = nodes.select("node", "second", F.explode("first").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1").select("half")
-    return halves.join(shared, "half").select("half", "node", "n", F.explode("second").alias("other")).select(
-        F.xxhash64("half", "other").alias("key"), "node", "n")
+    return halves.join(shared, "half").select("half", "node", F.explode("second").alias("other")).select(
+        F.xxhash64("half", "other").alias("key"), "node")
+
+
+def open_tables(keys: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The rows of tables whose sets lie in different groups: ``key``, ``node``, ``component``."""
+    placed = keys.select("key", "node", F.col("node").alias("component")) if groups is None else keys.select(
+        "key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    return cut_lineage(placed.join(mixed.select("key"), "key"))
+
+
+def parity_distance(left: str, right: str) -> Column:
+    """The number of differing bits, which never exceeds that of differing shingles."""
+    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(PARITY_WORDS)), F.lit(0))
 
 
 def may_link(n: str, m: str, left: str, right: str, percent: int) -> Column:
     """Whether sets of n and m shingles with these parities can be similar enough."""
     need = F.ceil(percent * (F.col(n) + F.col(m)) / (100 + percent))
-    differ = sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    return (F.least(n, m) >= need) & (differ <= F.col(n) + F.col(m) - 2 * need)
+    return (F.least(n, m) >= need) & (parity_distance(left, right) <= F.col(n) + F.col(m) - 2 * need)
 
 
-def closest_leaders(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """One pair for each set: itself and the closest of the smallest sets of its tables, if any may link."""
-    leaders = keys.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
-    pairs = keys.join(leaders, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
+def closest_leaders(tables: DataFrame, nodes: DataFrame, percent: int, draw: int) -> DataFrame:
+    """One pair for each set: itself and the closest leader of its tables outside its group, if any may link."""
+    leaders = tables.groupBy("key").agg(
+        F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(draw))).alias("_leader"))
+    pairs = tables.join(leaders, "key").where("component <> _leader.component").select(
+        F.col("_leader.node").alias("a"), F.col("node").alias("b")).distinct()
     x = nodes.select(F.col("node").alias("a"), F.col("n").alias("_n"), F.col("parity").alias("_x"))
     y = nodes.select(F.col("node").alias("b"), F.col("n").alias("_m"), F.col("parity").alias("_y"))
-    differ = sum((F.bit_count(F.col("_x")[i].bitwiseXOR(F.col("_y")[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    return pairs.join(x, "a").join(y, "b").where(may_link("_n", "_m", "_x", "_y", percent)).groupBy("b").agg(
-        F.min_by("a", F.struct(differ, "a")).alias("a")).select("a", "b")
+    closest = pairs.join(x, "a").join(y, "b").where(may_link("_n", "_m", "_x", "_y", percent)).groupBy("b").agg(
+        F.min_by("a", F.struct(parity_distance("_x", "_y"), "a")).alias("a"))
+    return closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def pairs_between_groups(keys: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(tables: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """All pairs that share a table, may link and lie in different groups.
 
-    In each table, the sets outside the group of the smallest set meet all
+    In each table, the sets outside the group of its smallest set meet all
     others; those inside it do not meet each other.
     """
-    placed = keys.select("key", "node").join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(
-        F.min(F.struct("node", "component")).alias("_first"), F.min("component").alias("_low"),
-        F.max("component").alias("_high")).where("_low < _high").select("key", F.col("_first.component").alias("main"))
-    members = cut_lineage(placed.join(mixed, "key").join(nodes.select("node", "n", "parity"), "node"))
+    main = tables.groupBy("key").agg(F.min(F.struct("node", "component")).alias("_first")).select(
+        "key", F.col("_first.component").alias("main"))
+    members = cut_lineage(tables.join(main, "key").join(nodes.select("node", "n", "parity"), "node"))
     outside = members.where("component <> main").select(
         "key", *[F.col(c).alias(f"_{c}") for c in ("node", "component", "n", "parity")])
     apart = (F.col("component") != F.col("_component")) & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("_node")))
@@ -131,21 +145,26 @@ def near_copies(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     of distinct word shingles. ``component_id`` is the smallest id that links
     lead to; the row with this id is kept.
     """
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     documents = cut_lineage(texts.mapInArrow(_sketches(size), _SKETCH))
     marks = documents.where("doc_id is not null and node is not null").select("doc_id", "node")
     nodes = cut_lineage(documents.where("first is not null").dropDuplicates(["node"]).drop("doc_id"))
-    keys = cut_lineage(table_keys(nodes))
     texts = texts.where("doc_id is not null")
 
-    first = cut_lineage(closest_leaders(keys, nodes, percent))
-    links = cut_lineage(verified_links(first, texts, marks, size, percent))
-    second = pairs_between_groups(keys, nodes, connected_components(links), percent)
-    second = cut_lineage(second.join(first, ["a", "b"], "left_anti"))
-    links = links.union(verified_links(second, texts, marks, size, percent))
-
-    member = marks.join(connected_components(links), "node", "left").select(
+    tables = open_tables(cut_lineage(table_keys(nodes)), None)
+    tried = links = spark.createDataFrame([], "a long, b long")
+    for draw in range(LEADER_ROUNDS + 1):
+        pairs = closest_leaders(tables, nodes, percent, draw) if draw < LEADER_ROUNDS else pairs_between_groups(tables, nodes, percent)
+        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(pairs)
+        links = links.union(cut_lineage(verified_links(pairs, texts, marks, size, percent)))
+        groups = connected_components(links)
+        if draw < LEADER_ROUNDS:
+            tables = open_tables(tables, groups)
+
+    member = marks.join(groups, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     least = member.select("node", "component").distinct().join(least, "component").select("node", "component_id")
