@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optiledger.functions.calendar import ledger_close
+from optiledger.functions.exprs import local_ts
 from optiledger.plans import deletes, maintenance, quality, writes
 from optiledger.plans.feeds import json_feeds, write_feeds
+from optiledger.sources.monthly import change_ledger, read_ledger
 from optiledger.sources.snapshots import (
     read_snapshot_table, write_frames, write_snapshot,
 )
@@ -262,6 +264,28 @@ def purge_transactions_job(spark, source, as_of: dt.datetime, months_to_keep: in
     return _delete_report(db, res, deletes.LEDGER, target, "purge", "transaction_id")
 
 
+def roll_ledger_job(spark, source, ledger_folder: str, as_of: dt.datetime, months_to_keep: int = RETENTION_MONTHS,
+                    target=None) -> DataFrame:
+    """Retire old transactions and book the waiting checkouts in a ledger stored by month.
+
+    ``ledger_folder`` holds the manifest of the ledger; all other tables come
+    from ``source``. New data is written only for the months that change. The
+    next manifest, the lowered stock and the rejected baskets and lines go to
+    ``target``, from which the next run can start.
+    """
+    ledger = read_ledger(spark, ledger_folder)
+    cutoff = deletes.retention_cutoff(months_to_keep, as_of)
+    old = {m for m in ledger.months("shop_transactions") if m is not None and m <= f"{cutoff:%Y-%m}"}
+    retired = ledger.rows("shop_transactions", old).where(F.col("transaction_date") < local_ts(cutoff))
+    db = ledger.tables(load_db(spark, source))
+    booked = writes.checkout(db, db.baskets)
+    folder = target or new_folder(spark, "ledger")
+    _, report = change_ledger(ledger, folder, retired, booked.added)
+    write_snapshot(booked.db, folder, ["product"])
+    write_frames({"rejected": booked.rejected}, folder)
+    return report
+
+
 def delete_customers_job(spark, source, keys: DataFrame, target=None) -> DataFrame:
     db = load_db(spark, source)
     res = deletes.delete_customers(db, keys)

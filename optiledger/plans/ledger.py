@@ -76,7 +76,7 @@ def search_transactions(db: Tables, customer_id: int | None = None,
     customer id <= 0 counts as unset. The type name is compared ignoring
     case. The date range keeps ``start 00:00 <= date < end + 1 day``.
     """
-    tx = db.shop_transactions.where(F.col("transaction_type_id").isin(1, 2))
+    tx = db.period("shop_transactions", start, end).where(F.col("transaction_type_id").isin(1, 2))
     if customer_id is not None and customer_id > 0:
         tx = tx.where(F.col("customer_id") == customer_id)
     if type_name:

@@ -36,8 +36,8 @@ def _daily_facts(db: Tables, start: dt.datetime | None = None,
     A union rather than a join of the two fact tables, so neither multiplies
     the other. ``start <= ts < end`` is applied to each side's raw timestamp.
     """
-    tx = db.shop_transactions.where(F.col("transaction_type_id").isin(1, 2))
-    pay = db.payment
+    tx = db.period("shop_transactions", start, end).where(F.col("transaction_type_id").isin(1, 2))
+    pay = db.period("payment", start, end)
     if start is not None:
         tx = tx.where(F.col("transaction_date") >= local_ts(start))
         pay = pay.where(F.col("payment_date") >= local_ts(start))
@@ -154,7 +154,7 @@ def staff_performance(db: Tables, start: dt.date, end: dt.date,
     """
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    tx = db.shop_transactions.where(
+    tx = db.period("shop_transactions", start, end).where(
         (F.col("transaction_type_id") == 1) & (F.col("transaction_date") >= local_ts(lo))
     )
     if whole_end_day:
@@ -257,9 +257,8 @@ def dashboard_kpis(db: Tables, as_of: dt.datetime) -> DataFrame:
             F.count_if(F.col("stock_quantity") < REPORT_LOW_STOCK).alias("low_stock_count"),
         ))
     )
-    pay = db.payment.agg(
-        money_sum(F.when(on_day("payment_date"), F.col("amount_paid"))).alias("today_payments")
-    )
+    pay = db.period("payment", day0, day0).where(on_day("payment_date")).agg(
+        money_sum("amount_paid").alias("today_payments"))
     tx = db.shop_transactions.agg(
         F.count_if(on_day("transaction_date")).alias("today_transactions"),
         money_sum(F.when(on_day("transaction_date"), F.col("total_amount"))).alias("today_revenue"),

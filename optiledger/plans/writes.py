@@ -10,7 +10,7 @@ order; replayed identical requests count once.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ class WriteResult:
     db: Tables
     output: DataFrame
     rejected: DataFrame
+    # New ledger rows by table, for ledgers stored by month.
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -264,8 +266,9 @@ def checkout(db: Tables, baskets: DataFrame, entry_quantity_limit: int | None =
         F.lit(1).cast("long").alias("transaction_type_id"),
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
     )
-    new_tx = db.shop_transactions.unionByName(conform(new_headers, "shop_transactions"))
-    new_items = db.sale_item.unionByName(conform(lines, "sale_item"))
+    added = {"shop_transactions": conform(new_headers, "shop_transactions"), "sale_item": conform(lines, "sale_item")}
+    new_tx = db.shop_transactions.unionByName(added["shop_transactions"])
+    new_items = db.sale_item.unionByName(added["sale_item"])
     out = v.select("seq", F.col("reason").isNull().alias("accepted")).join(
         new_headers.select("seq", "transaction_id", "line_count", "total_amount"), "seq", "left"
     ).select("seq", "accepted", "transaction_id",
@@ -276,7 +279,7 @@ def checkout(db: Tables, baskets: DataFrame, entry_quantity_limit: int | None =
         F.lit(None).cast("long").alias("product_id"), "reason")
     rejected_lines = stock.rejected.select("seq", "position", "product_id", "reason")
     new_db = stock.db.replace(shop_transactions=new_tx, sale_item=new_items)
-    return WriteResult(new_db, out, rejected_baskets.unionByName(rejected_lines))
+    return WriteResult(new_db, out, rejected_baskets.unionByName(rejected_lines), added)
 
 
 # Repairs -------------------------------------------------------------------
@@ -306,9 +309,10 @@ def create_repairs(db: Tables, requests: DataFrame, as_of: dt.datetime) -> Write
         F.lit(2).cast("long").alias("transaction_type_id"), "repair_description",
         F.lit("Pending").alias("repair_status"),
     )
-    new_tx = db.shop_transactions.unionByName(conform(rows, "shop_transactions"))
+    added = {"shop_transactions": conform(rows, "shop_transactions")}
+    new_tx = db.shop_transactions.unionByName(added["shop_transactions"])
     return WriteResult(db.replace(shop_transactions=new_tx), rows,
-                       req.where(F.col("reason").isNotNull()).drop("_cust", "_staff"))
+                       req.where(F.col("reason").isNotNull()).drop("_cust", "_staff"), added)
 
 
 # Payments ------------------------------------------------------------------

@@ -1,7 +1,7 @@
-"""Snapshots: a complete copy of the tables in a new folder, and JSON feeds.
+"""Snapshots: a complete copy of the tables in a new folder.
 
-Parquet has no multi-table commit, so every write produces a whole new
-snapshot folder and never touches its input. Ledger facts are partitioned
+A snapshot is a whole new folder and never touches its input; see
+:mod:`optiledger.sources.monthly` for changes that write only some months. Ledger facts are partitioned
 by month so that date-filtered reports prune whole folders; inside a month
 they are sorted so that Parquet min/max statistics skip row groups on
 customer, transaction and date filters.
@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optiledger.schema import SCHEMAS, STORED_TABLES
-from optiledger.sources.tables import Tables, table_path
-
-MONTH = "month"
+from optiledger.sources.tables import MONTH, Tables, table_path
 
 # Timestamp column that partitions each ledger fact table by month.
 MONTH_COLUMNS = {"shop_transactions": "transaction_date", "payment": "payment_date"}
@@ -30,7 +28,8 @@ SORT_COLUMNS = {
 }
 
 
-def _month(c: str):
+def month_of(c: str) -> Column:
+    """The month of a timestamp as it names a partition: 2024-03."""
     return F.date_format(F.col(c), "yyyy-MM")
 
 
@@ -38,10 +37,10 @@ def with_month(db: Tables, name: str) -> DataFrame:
     """The table with its month partition column (NULL dates get a NULL month)."""
     df = db[name]
     if name in MONTH_COLUMNS:
-        return df.withColumn(MONTH, _month(MONTH_COLUMNS[name]))
+        return df.withColumn(MONTH, month_of(MONTH_COLUMNS[name]))
     if name == "sale_item":
         months = db.shop_transactions.select(
-            "transaction_id", _month("transaction_date").alias(MONTH))
+            "transaction_id", month_of("transaction_date").alias(MONTH))
         return df.join(months, "transaction_id", "left").select(*df.columns, MONTH)
     return df
 
@@ -114,9 +113,3 @@ def write_frames(frames: dict[str, DataFrame], target: str) -> None:
     """Write side outputs (decisions, rejected requests, reports) as Parquet folders."""
     for name, df in frames.items():
         df.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}")
-
-
-def export_json(df: DataFrame, path: str) -> None:
-    """Write one JSON document per line into a new folder."""
-    df.write.mode("errorifexists").text(path) if df.columns == ["value"] else \
-        df.write.mode("errorifexists").json(path)

@@ -8,6 +8,7 @@ or a changed type fails loudly instead of turning into NULLs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -19,6 +20,10 @@ from pyspark.sql import types as T
 from optiledger.schema import SCHEMAS, TABLES
 
 
+# Partition column of tables stored by month, such as 2024-03.
+MONTH = "month"
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -96,6 +101,32 @@ def load_table(spark: SparkSession, source: str, name: str, check: bool = True)
     return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
 
 
+_STORED_BY_MONTH: dict[tuple[str, str], bool] = {}
+
+
+def load_period(spark: SparkSession, source: str, name: str, first: dt.date | None, last: dt.date | None,
+                check: bool = True) -> DataFrame:
+    """A ledger table without the month folders that lie wholly outside ``first`` to ``last``.
+
+    Tables that are not stored by month are read whole. Rows without a date
+    are left out when months are. Callers still filter the exact times.
+    """
+    whole = load_table(spark, source, name, check)
+    path = table_path(source, name)
+    key = spark.sparkContext.applicationId, path
+    if key not in _STORED_BY_MONTH:
+        _STORED_BY_MONTH[key] = MONTH in spark.read.parquet(path).columns
+    if not _STORED_BY_MONTH[key]:
+        return whole
+    schema = T.StructType(SCHEMAS[name].fields + [T.StructField(MONTH, T.StringType())])
+    df = spark.read.schema(schema).parquet(path)
+    if first is not None:
+        df = df.where(F.col(MONTH) >= f"{first:%Y-%m}")
+    if last is not None:
+        df = df.where(F.col(MONTH) <= f"{last:%Y-%m}")
+    return df.select(*SCHEMAS[name].names)
+
+
 def load_table_jdbc(spark: SparkSession, url: str, name: str, dbtable: str,
                     partition_column: str, lower_bound: int, upper_bound: int,
                     num_partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
@@ -130,6 +161,7 @@ class Tables(Mapping[str, DataFrame]):
         self.spark = spark
         self.source = source
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = frozenset(self._frames)
         self._check = check
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -144,6 +176,16 @@ class Tables(Mapping[str, DataFrame]):
             raise AttributeError(name)
         return self[name]
 
+    def period(self, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """A ledger table for use with a date filter from ``first`` to ``last``.
+
+        Of a table stored by month, only the folders of these months are
+        read; see :func:`load_period`.
+        """
+        if name in self._given or self.source is None:
+            return self[name]
+        return load_period(self.spark, self.source, name, first, last, self._check)
+
     def __iter__(self):
         return iter(TABLES)
 
