@@ -192,6 +192,14 @@ def upsert_staff_job(spark, source, requests: DataFrame, target=None) -> DataFra
     return read_snapshot_table(spark, folder, "staff")
 
 
+def create_staff_job(spark, source, requests: DataFrame, target=None) -> DataFrame:
+    """Add new members; returns those accepted, with the ``seq`` of their request."""
+    db = load_db(spark, source)
+    res = maintenance.upsert_staff(db, requests.withColumn("staff_id", F.lit(None).cast("long")))
+    folder = _persist(res.db, ["staff"], {"created": res.added["staff"], "rejected": res.rejected}, target, "new-staff")
+    return _side(spark, folder, "created")
+
+
 def upsert_materials_job(spark, source, requests: DataFrame, target=None) -> DataFrame:
     db = load_db(spark, source)
     res = maintenance.upsert_materials(db, requests)
@@ -335,3 +343,13 @@ def nightly_quality_audit_job(spark, source, target=None) -> DataFrame:
     write_frames({f"quarantine/{t}": df for t, df in bad.items()}, folder)
     write_snapshot(db.replace(**clean), f"{folder}/clean")
     return quality.audit_summary(stored)
+
+
+def clean_snapshot_job(spark, source, target=None) -> DataFrame:
+    """Write a snapshot that passes all checks, and the removed rows with their reasons; rows per table."""
+    db = load_db(spark, source)
+    folder = target or new_folder(spark, "clean")
+    clean, removed = quality.clean_tables(db)
+    write_snapshot(db.replace(**clean), folder)
+    write_frames({f"removed/{t}": df for t, df in removed.items()}, folder)
+    return quality.clean_report(db, {t: spark.read.parquet(f"{folder}/removed/{t}") for t in removed}, clean)

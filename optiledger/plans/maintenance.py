@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optiledger.functions.exprs import blank, dec, local_ts
+from optiledger.operators.claims import rejected_claims
 from optiledger.operators.ids import assign_ids
 from optiledger.plans.catalog import KINDS
 from optiledger.plans.people import may_prescribe
@@ -295,8 +296,9 @@ def upsert_staff(db: Tables, requests: DataFrame) -> WriteResult:
 
     New members get no credentials. Rejected: unknown id, a required field (names, e-mail, salary, start
     date) NULL or blank, a field over its length limit, a malformed e-mail,
-    a negative salary, or an e-mail (ignoring case) or phone held by another
-    member or an earlier request. Credentials and last login never change.
+    a negative salary, or an e-mail or phone (ignoring case) held by another
+    member or an earlier accepted request. Credentials and last login never
+    change. ``added`` holds the new members with their ``seq``.
     """
     req = distinct_requests(requests)
     stored = db.staff
@@ -304,16 +306,13 @@ def upsert_staff(db: Tables, requests: DataFrame) -> WriteResult:
                    "staff_id", "left").withColumn("_known", F.col("has_credentials").isNotNull())
     mail_h = stored.select(F.lower("email").alias("_mail"), F.col("staff_id").alias("_mh"))
     phone_h = stored.where(F.col("phone_number").isNotNull()).select(
-        F.col("phone_number").alias("_phone"), F.col("staff_id").alias("_ph"))
-    req = req.withColumn("_mail", F.lower("email")).withColumn("_phone", F.col("phone_number"))
+        F.lower("phone_number").alias("_phone"), F.col("staff_id").alias("_ph"))
+    req = req.withColumn("_mail", F.lower("email")).withColumn("_phone", F.lower("phone_number"))
     mc = req.join(mail_h, "_mail").where(~F.col("_mh").eqNullSafe(F.col("staff_id"))).select(
         "seq").distinct().withColumn("_mail_other", F.lit(True))
     pc = req.join(phone_h, "_phone").where(~F.col("_ph").eqNullSafe(F.col("staff_id"))).select(
         "seq").distinct().withColumn("_phone_other", F.lit(True))
     req = req.join(mc, "seq", "left").join(pc, "seq", "left")
-    req = req.withColumn("_owner", F.coalesce("staff_id", -F.col("seq") - 1))
-    req = first_claim(req, F.col("_mail"), "_owner", "_mail_taken")
-    req = first_claim(req, F.col("_phone"), "_owner", "_phone_taken")
     req = reject(req, [
         (F.col("staff_id").isNotNull() & ~F.col("_known"), "unknown staff"),
         (blank("first_name") | blank("last_name") | blank("email") | F.col("salary").isNull()
@@ -322,18 +321,25 @@ def upsert_staff(db: Tables, requests: DataFrame) -> WriteResult:
          | too_long("position", 50) | too_long("phone_number", 15), "too long"),
         (bad_email("email"), "invalid e-mail"),
         (F.col("salary") < 0, "negative salary"),
-        (F.col("_mail_other").isNotNull() | F.col("_mail_taken"), "e-mail in use"),
-        (F.col("_phone_other").isNotNull() | F.col("_phone_taken"), "phone in use"),
+        (F.col("_mail_other").isNotNull(), "e-mail in use"),
+        (F.col("_phone_other").isNotNull(), "phone in use"),
     ])
+    req = cut_lineage(req)
+    claims = req.where(F.col("reason").isNull()).select(
+        "seq", F.coalesce("staff_id", -F.col("seq") - 1).alias("owner"),
+        F.explode(F.array(F.concat(F.lit("e-mail "), "_mail"), F.concat(F.lit("phone "), "_phone"))).alias("value"))
+    late = rejected_claims(claims).withColumn("_late", F.lit("e-mail or phone of an earlier request"))
+    req = req.join(late, "seq", "left").withColumn("reason", F.coalesce("reason", "_late"))
     cols = [f.name for f in stored.schema.fields]
     valid = req.where(F.col("reason").isNull())
     ok = last_per_key(valid.where(F.col("staff_id").isNotNull()), ["staff_id"])
     new = assign_ids(valid.where(F.col("staff_id").isNull()).drop("staff_id"), [F.col("seq")],
-                     stored, "staff_id", "staff_id").withColumn("has_credentials", F.lit(False))
+                     stored, "staff_id", "staff_id").withColumns(
+        {"has_credentials": F.lit(False), "last_login_date": F.lit(None).cast("timestamp_ntz")}).select("seq", *cols)
     out = stored.join(ok.select("staff_id"), "staff_id", "left_anti").unionByName(
         conform(ok, "staff").select(*cols)).unionByName(conform(new, "staff").select(*cols))
     rejected = req.where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
-    return WriteResult(db.replace(staff=out), out, rejected)
+    return WriteResult(db.replace(staff=out), out, rejected, {"staff": new})
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: str, id_col: str,

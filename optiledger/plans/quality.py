@@ -170,37 +170,42 @@ def check_unique(db: Tables, nulls_equal: bool = False) -> DataFrame:
     part counts as a value, so rows with NULL keys collide with each other.
     """
     parts = []
-    for t, keys in UNIQUE_KEYS.items():
-        df = db[t]
-        entries = []
-        for name, cols in keys:
-            lowered = _compared(df, cols)
-            shown = [F.col(c).cast("string") for c in cols]
-            present = F.lit(True)
-            if nulls_equal:
-                lowered = [F.coalesce(x, F.lit("NULL")) for x in lowered]
-                shown = [F.coalesce(x, F.lit("NULL")) for x in shown]
-            else:
-                for c in cols:
-                    present = present & F.col(c).isNotNull()
-            if t == "product_spec" and name == "model_or_serial":
-                present = present & (F.col("spec_kind") != "FRAME")
-            entries.append(F.when(present, F.struct(
-                F.lit(name).alias("key_name"), F.concat_ws("|", *lowered).alias("k"),
-                F.concat_ws("|", *shown).alias("shown"))))
-        exploded = df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull()))
-                             .alias("e")).select("e.*")
-        parts.append(
-            exploded.groupBy("key_name", "k")
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.min("shown").alias("_lo"),
-                 F.max("shown").alias("_hi"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(t).alias("table_name"), "key_name",
-                    F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.col("k"))
-                    .alias("key_value"), "occurrences"))
+    for t in UNIQUE_KEYS:
+        parts.append(repeated_keys(db[t], t, nulls_equal).select(
+            F.lit(t).alias("table_name"), "key_name",
+            F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.col("k")).alias("key_value"), "occurrences"))
     return _union(parts)
 
 
+def _key_entries(df: DataFrame, table: str, nulls_equal: bool = False) -> Column:
+    """The unique keys of a row: name, value as compared (``k``) and as stored (``shown``)."""
+    entries = []
+    for name, cols in UNIQUE_KEYS[table]:
+        lowered = _compared(df, cols)
+        shown = [F.col(c).cast("string") for c in cols]
+        present = F.lit(True)
+        if nulls_equal:
+            lowered = [F.coalesce(x, F.lit("NULL")) for x in lowered]
+            shown = [F.coalesce(x, F.lit("NULL")) for x in shown]
+        else:
+            for c in cols:
+                present = present & F.col(c).isNotNull()
+        if table == "product_spec" and name == "model_or_serial":
+            present = present & (F.col("spec_kind") != "FRAME")
+        entries.append(F.when(present, F.struct(
+            F.lit(name).alias("key_name"), F.concat_ws("|", *lowered).alias("k"),
+            F.concat_ws("|", *shown).alias("shown"))))
+    return F.filter(F.array(*entries), lambda x: x.isNotNull())
+
+
+def repeated_keys(df: DataFrame, table: str, nulls_equal: bool = False) -> DataFrame:
+    """Key values that two or more rows hold: ``key_name``, ``k``, ``occurrences``, and the range of spellings."""
+    exploded = df.select(F.explode(_key_entries(df, table, nulls_equal)).alias("e")).select("e.*")
+    return exploded.groupBy("key_name", "k").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("shown").alias("_lo"), F.max("shown").alias("_hi"),
+    ).where(F.col("occurrences") > 1)
+
+
 def _parents(db: Tables) -> dict[str, list[tuple[str, DataFrame | None, Column | None]]]:
     """Per child table: a referring column with its parent's keys, or with a condition on codes."""
     out: dict[str, list[tuple[str, DataFrame | None, Column | None]]] = {}
@@ -292,6 +297,70 @@ def audit_summary(checks: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+# Stored tables, each after all tables it refers to.
+PARENTS_FIRST = ("staff", "materials", "product", "customers", "prescription", "shop_transactions",
+                 "product_spec", "product_materials", "sale_item", "payment")
+
+
+def _row_faults(df: DataFrame, table: str, parents) -> DataFrame:
+    """The rows with ``_row``, a number for each, and ``reason``: every check they fail, or NULL."""
+    columns = df.columns
+    df = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
+    checks = (field_checks(table, columns) if table in FIELD_TABLES else []) + _rule_checks().get(table, [])
+    failed = F.array(*[F.when(bad, F.lit(f"{column}: {rule}")) for column, rule, bad in checks]) if checks \
+        else F.array().cast("array<string>")
+    # Few keys repeat, so only their rows are joined back.
+    repeated = df.select("_row", F.explode(_key_entries(df, table)).alias("e")).select("_row", "e.*").join(
+        repeated_keys(df, table).select("key_name", "k"), ["key_name", "k"], "left_semi")
+    repeated = repeated.groupBy("_row").agg(F.array_sort(F.collect_set(F.concat("key_name", F.lit(": repeated")))).alias("_keys"))
+    df = _with_missing(df, parents) if parents else df.withColumn("_missing", F.array())
+    missing = F.transform("_missing", lambda m: F.concat(m["column_name"], F.lit(": missing"))) if parents \
+        else F.array().cast("array<string>")
+    return df.join(repeated, "_row", "left").select(*columns, "_row", F.nullif(F.concat_ws(
+        ", ", failed, "_keys", missing), F.lit("")).alias("reason"))
+
+
+def clean_tables(db: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Rows of every stored table that no check finds fault with, and the removed rows with a ``reason``.
+
+    Identical rows are first reduced to one. A row is faulty if it fails a
+    field, rule or reference check or shares a unique key with another. Rows
+    that refer to removed ones go too; tables refer to each other in one
+    direction only, so one pass from parents to children finds them all.
+    """
+    reduced = {t: cut_lineage(db[t].dropDuplicates()) for t in STORED_TABLES}
+    stored = _parents(db.replace(**reduced))
+    clean: dict[str, DataFrame] = {}
+    removed: dict[str, DataFrame] = {}
+    for t in PARENTS_FIRST:
+        columns = reduced[t].columns
+        marked = cut_lineage(_row_faults(reduced[t], t, stored.get(t, [])))
+        faulty = marked.where("reason is not null").select(*columns, "reason", F.lit(False).alias("orphaned"))
+        good = marked.where("reason is null").select(*columns)
+        parents = _parents(db.replace(**reduced | clean)).get(t)
+        if parents:
+            checked = cut_lineage(_with_missing(good, parents))
+            orphans = checked.where(F.size("_missing") > 0).select(
+                *columns, F.concat_ws(", ", F.transform("_missing", lambda m: F.concat(m["column_name"], F.lit(": removed"))))
+                .alias("reason"), F.lit(True).alias("orphaned"))
+            good, faulty = checked.where(F.size("_missing") == 0).select(*columns), faulty.union(orphans)
+        clean[t], removed[t] = good, faulty
+    return clean, removed
+
+
+def clean_report(db: Tables, removed: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows stored, surplus copies, faulty and orphaned rows, and rows left."""
+    parts = []
+    for t in STORED_TABLES:
+        gone = removed[t].agg(F.count_if(~F.col("orphaned")).alias("faulty_rows"), F.count_if("orphaned").alias("orphaned_rows"))
+        parts.append(db[t].agg(F.count(F.lit(1)).alias("stored_rows")).crossJoin(gone).crossJoin(
+            clean[t].agg(F.count(F.lit(1)).alias("clean_rows"))).select(
+            F.lit(t).alias("table_name"), "stored_rows",
+            (F.col("stored_rows") - F.col("faulty_rows") - F.col("orphaned_rows") - F.col("clean_rows")).alias("repeated_rows"),
+            "faulty_rows", "orphaned_rows", "clean_rows"))
+    return _union(parts)
+
+
 def _marked(db: Tables, table: str, parents) -> DataFrame:
     """The table's rows with ``_bad`` (to be quarantined) and ``_repeats`` (shares a unique key).
 
@@ -330,13 +399,14 @@ def quarantine(db: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Split every stored table into clean rows and quarantined rows.
 
     A row is quarantined when it fails a field, rule or reference check
-    itself; other rows with its key stay. Of rows that share a unique key,
-    identical ones included, all but one are quarantined.
+    itself, or refers to a quarantined row; other rows with its key stay. Of
+    rows that share a unique key, identical ones included, all but one are
+    quarantined.
     """
     clean, bad = {}, {}
-    parents = _parents(db)
-    for t in STORED_TABLES:
+    for t in PARENTS_FIRST:
         columns = db[t].columns
+        parents = _parents(db.replace(**clean))
         rows = cut_lineage(_marked(db, t, parents.get(t, [])))  # read four times
         copies = rows.where(~F.col("_bad") & F.col("_repeats")).groupBy(*columns).agg(
             F.count(F.lit(1)).cast("int").alias("_n"))

@@ -60,7 +60,7 @@ def test_only_faulty_rows_and_surplus_copies_are_quarantined(spark):
         (1, 1, -1, D("5")), (1, 2, 1, D("5")), (1, 3, 1, D("5")), (1, 3, 1, D("5")), (1, 3, 1, D("5")),
         (2, 1, 1, D("5")), (2, 1, 1, D("6")), (2, 2, 0, D("5")), (2, 2, 4, D("5")),
     ], "transaction_id long, product_id long, quantity int, unit_price decimal(19,4)")
-    products = spark.createDataFrame([(i, 1) for i in (1, 2, 3)], "product_id long, product_type_id long")
+    products = spark.createDataFrame([(i, 1, "brand") for i in (1, 2, 3)], "product_id long, product_type_id long, brand string")
     tables = {t: spark.createDataFrame([], SCHEMAS[t]) for t in SCHEMAS}
     tables |= {"shop_transactions": conform(sale, "shop_transactions"),
                "sale_item": conform(lines, "sale_item"), "product": conform(products, "product")}
