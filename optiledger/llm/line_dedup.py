@@ -15,18 +15,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optiledger.llm.columns import unused_name
+
 RATIO = 0.05
 MIN_PAGES = 5
 
 
+BLANKS = " \t\n\v\f\r"
+
+
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(BLANKS))
+
+
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def boilerplate_lines(df: DataFrame, site_column: str, text_column: str, ratio: float = RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Hashes of each site's boilerplate lines: ``site``, ``hashes``."""
-    lines = F.filter(F.split(F.col(text_column), "\n"), lambda x: F.trim(x) != "")
+    lines = F.filter(F.split(F.col(text_column), "\n"), lambda x: _trimmed(x) != "")
     keys = F.array_distinct(F.transform(lines, _line_key))
     pages = df.select(F.col(site_column).alias("site"), keys.alias("keys"))
     # A null key counts the page itself, so that one shuffle gives both counts.
@@ -44,18 +53,18 @@ def boilerplate_lines(df: DataFrame, site_column: str, text_column: str, ratio:
 def drop_boilerplate(df: DataFrame, site_column: str = "source", text_column: str = "text",
                      ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``df`` with boilerplate lines taken out of its text, and ``dropped_lines``."""
-    found = boilerplate_lines(df, site_column, text_column, ratio, min_pages).select(
-        F.col("site").alias("_site"), F.col("hashes").alias("_hashes"))
+    site, hashes, left = (unused_name(df, name) for name in ("_site", "_hashes", "_kept"))
+    found = boilerplate_lines(df, site_column, text_column, ratio, min_pages).toDF(site, hashes)
     lines = F.split(F.col(text_column), "\n")
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("_hashes"), _line_key(x)))
-    changed = F.col("_hashes").isNotNull() & F.col(text_column).isNotNull()
+    kept = F.filter(lines, lambda x: (_trimmed(x) == "") | ~F.array_contains(F.col(hashes), _line_key(x)))
+    changed = F.col(hashes).isNotNull() & F.col(text_column).isNotNull()
     rest = [F.col(f"`{c}`") for c in df.columns if c not in (text_column, "dropped_lines")]
     return (
-        df.join(found, F.col(site_column).eqNullSafe(F.col("_site")), "left")
-        .withColumn("_kept", F.when(changed, kept))
+        df.join(found, F.col(site_column).eqNullSafe(F.col(site)), "left")
+        .withColumn(left, F.when(changed, kept))
         .select(*rest,
-                F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text_column)).alias(text_column),
-                F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0).cast("long").alias("dropped_lines")))
+                F.when(changed, F.array_join(left, "\n")).otherwise(F.col(text_column)).alias(text_column),
+                F.when(changed, F.size(lines) - F.size(left)).otherwise(0).cast("long").alias("dropped_lines")))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

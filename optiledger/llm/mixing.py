@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from optiledger.llm.columns import unused_name
 from optiledger.operators.ordering import global_position
 
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -87,13 +88,12 @@ def sampled_copies(df: DataFrame, id_column: str = "doc_id", text_column: str =
 def mix_sources(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``df`` as many times as it is taken."""
+    of, source, words, copies, nth = (unused_name(df, name) for name in ("_id", "_source", "_size", "_copies", "_nth"))
     taken = sampled_copies(df, id_column, text_column, source_column, seed).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
-        F.col("copies").alias("_copies"))
+        "doc_id", "source", "size", "copies").toDF(of, source, words, copies)
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    same = (F.col(id_column).eqNullSafe(F.col("_id")) & F.col(source_column).eqNullSafe(F.col("_source"))
-            & (size == F.col("_size")))
-    return df.join(taken, same).withColumn("_nth", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*df.columns)
+    same = (F.col(id_column).eqNullSafe(F.col(of)) & F.col(source_column).eqNullSafe(F.col(source)) & (size == F.col(words)))
+    return df.join(taken, same).withColumn(nth, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*df.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

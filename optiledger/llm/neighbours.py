@@ -12,7 +12,8 @@ precision.
 Equal vectors are indexed once with their smallest ids, which is exact since
 they tie. Vectors of one bucket travel in blocks, and a bucket of any size is
 met block by block, so no task holds a bucket. Each task keeps the best
-``k + 1`` vectors per query and drops the rest.
+``k + 1`` vectors per query and drops the rest. Queries whose buckets hold too
+few vectors, as in small tables, are compared with all vectors, in blocks.
 
 Vectors that are null, zero, of an unusual length, or hold null or non-finite
 components take no part, nor do rows with a null id. Rows that repeat an id and
@@ -99,6 +100,15 @@ def _blocks(hashes: Hashes, probes: int | None):
     return build
 
 
+def _whole_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of (id, vector) into one row."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([batch.column(0).to_numpy().tobytes()], pa.binary()),
+                 pa.array([_matrix(batch.column(1)).tobytes()], pa.binary())], names=["ids", "vectors"])
+
+
 def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
     """The k best distinct vectors of each query."""
     query, vector, score = (np.concatenate(x) for x in zip(*found))
@@ -181,10 +191,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     probed = blocks(looking, looking.count(), probes).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
     indexed = blocks(distinct.select("first", "vector"), distinct.count(), None)
     met = probed.join(indexed, ["table", "bucket"]).select("q_ids", "q_vectors", "ids", "vectors")
-    found = met.mapInArrow(_compare(k + 1, common.n), "query long, vector long, score double")
-    merged = found.groupBy("query", "vector").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
-    merged = merged.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+
+    def best_of(met: DataFrame) -> DataFrame:
+        found = met.mapInArrow(_compare(k + 1, common.n), "query long, vector long, score double")
+        merged = found.groupBy("query", "vector").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
+        return merged.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+
+    merged = cut_lineage(best_of(met))
+    enough = merged.where(F.col("nth") == F.least(F.lit(k + 1), F.lit(distinct.count()))).select("query")
+    short = looking.join(enough, "query", "left_anti")
+    if not short.isEmpty():
+        whole = "ids binary, vectors binary"
+        asking = short.select("query", "vector").mapInArrow(_whole_batches, whole).toDF("q_ids", "q_vectors")
+        others = distinct.select("first", "vector").mapInArrow(_whole_batches, whole)
+        merged = merged.join(enough, "query", "left_semi").union(best_of(asking.crossJoin(others)))
     members = merged.join(distinct.select(F.col("first").alias("vector"), "ids"), "vector").select(
         "query", "score", F.explode("ids").alias("vec_id"))
     final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

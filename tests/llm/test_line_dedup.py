@@ -19,3 +19,9 @@ def test_ratio_is_relative_to_the_site(documents):
     assert drop_boilerplate(documents(rows), ratio=0.1).where("dropped_lines > 0").count() == 0
     assert drop_boilerplate(documents(rows), ratio=0.09).where("dropped_lines > 0").count() == 10
     assert drop_boilerplate(documents([])).count() == 0
+
+
+def test_blank_lines_of_windows_text_and_clashing_columns_stay(documents):
+    rows = [(i, f"menu\r\n\r\n\t\r\nbody {i}\r", "site") for i in range(40)]
+    got = drop_boilerplate(documents(rows, ", _kept int, _site int, _hashes int")).collect()
+    assert {(r.text.count("\n"), r.dropped_lines, r._kept, r._site, r._hashes) for r in got} == {(2, 1, 0, 0, 0)}

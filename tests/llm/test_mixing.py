@@ -50,3 +50,9 @@ def test_mix_repeats_whole_rows(documents):
     count = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert abs(count["a"] - 67) <= 1 and abs(count["b"] - 133) <= 1
     assert mix_sources(documents([])).count() == 0
+
+
+def test_clashing_columns_stay(documents):
+    rows = [(i, "w " * 10, "s") for i in range(30)]
+    got = mix_sources(documents(rows, ", _id int, _size int, _nth int, _copies int")).collect()
+    assert got and {(r._id, r._size, r._nth, r._copies) for r in got} == {(0, 0, 0, 0)}

@@ -40,3 +40,12 @@ def test_odd_vectors_take_no_part(spark):
     assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in (1, 2, 9) for b in (1, 2, 9) if a != b}
     assert nearest(df.limit(0), df.limit(0)).count() == 0
     assert nearest(df, df.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_candidates(spark):
+    x = np.random.default_rng(4).normal(size=(15, 24))
+    x[3] *= 100  # one long vector makes all others look alike
+    df = spark.createDataFrame([(i, v.tolist(), 0, 0) for i, v in enumerate(x)], SCHEMA)
+    got = nearest(df, df).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(15) for b in range(15) if a != b}
+    assert len(got) == 15 * 14
