@@ -61,3 +61,27 @@ def small_position(df: DataFrame, order: list[Column], name: str = "position") -
     that grow with the ledger.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def running_totals(df: DataFrame, key: str, order: list[Column], value: str, number: str, total: str) -> DataFrame:
+    """Number the rows of each key in ``order`` from 1, and add up ``value`` up to each row.
+
+    Rows are range-partitioned on key and order, so a key with very many rows
+    spreads over several ranges. Each range is numbered and summed on its own
+    and shifted by what the key's earlier ranges hold, one row per range.
+    """
+    ranged = cut_lineage(df.repartitionByRange(F.col(key), *order).withColumn("_rt_range", F.spark_partition_id()))
+    before = Window.partitionBy(key).orderBy("_rt_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(key, "_rt_range").agg(
+        F.count(F.lit(1)).alias("_rt_rows"), F.sum(value).alias("_rt_sum")
+    ).select(key, "_rt_range", F.coalesce(F.sum("_rt_rows").over(before), F.lit(0)).alias("_rt_rows"),
+             F.coalesce(F.sum("_rt_sum").over(before), F.lit(0)).alias("_rt_sum"))
+    inside = Window.partitionBy(key, "_rt_range").orderBy(*order)
+    up_to_here = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumns({number: F.row_number().over(inside),
+                            total: F.coalesce(F.sum(value).over(up_to_here), F.lit(0))})
+        .join(offsets, [key, "_rt_range"])
+        .withColumns({number: F.col(number) + F.col("_rt_rows"), total: F.col(total) + F.col("_rt_sum")})
+        .drop("_rt_range", "_rt_rows", "_rt_sum")
+    )

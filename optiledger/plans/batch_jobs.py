@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from optiledger.functions.calendar import ledger_close
 from optiledger.functions.exprs import local_ts
-from optiledger.plans import deletes, maintenance, quality, writes
+from optiledger.plans import deletes, maintenance, quality, reports, writes
 from optiledger.plans.feeds import json_feeds, write_feeds
 from optiledger.sources.monthly import change_ledger, read_ledger
 from optiledger.sources.snapshots import (
     read_snapshot_table, write_frames, write_snapshot,
 )
-from optiledger.sources.storage import new_folder
+from optiledger.schema import STORED_TABLES
+from optiledger.sources.storage import cut_lineage, new_folder
 from optiledger.sources.tables import Tables, load_db
 
 # The shop's retention policy: months of transactions kept.
@@ -99,6 +100,24 @@ def record_payments_job(spark: SparkSession, source: str, target: str | None = N
     return _side(spark, folder, "recorded").orderBy("seq")
 
 
+def posting_run_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Book all waiting checkouts, then all waiting payments; the next ledger by day.
+
+    Payments are decided against the ledger that already holds the new sales,
+    so they may pay them. Writes a complete snapshot of all stored tables, from
+    which any other job can start, the decisions and the rejected requests.
+    """
+    db = load_db(spark, source)
+    booked = writes.checkout(db, db.baskets)
+    opened = cut_lineage(booked.added["shop_transactions"])
+    ledger = booked.db.replace(shop_transactions=db.shop_transactions.unionByName(opened))
+    paid = writes.record_payments(ledger, db.payment_requests)
+    folder = _persist(paid.db, list(STORED_TABLES), {
+        "baskets": booked.output, "rejected_baskets": booked.rejected,
+        "payments": paid.output, "rejected_payments": paid.rejected}, target, "posting")
+    return reports.daily_financial_summary(load_db(spark, folder))
+
+
 def assign_ids_job(spark: SparkSession, source: str) -> DataFrame:
     """Transaction ids that the distinct baskets would receive, in seq order."""
     db = load_db(spark, source)

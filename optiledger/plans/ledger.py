@@ -18,7 +18,7 @@ from optiledger.functions.exprs import (
     zero_money,
 )
 from optiledger.plans.reports import distinct_lines, line_amounts
-from optiledger.schema import SUM_MONEY
+from optiledger.schema import REPAIR, SALE, SUM_MONEY
 from optiledger.sources.tables import Tables, load_db
 
 
@@ -198,6 +198,50 @@ def transaction_details(db: Tables, keys: DataFrame | None = None) -> DataFrame:
     return lines.unionByName(repairs)
 
 
+def transaction_lookup(db: Tables, keys: DataFrame) -> DataFrame:
+    """Header, priced lines and payments of the given transaction ids, one row each.
+
+    Lines (of sales, by product id) and payments (newest first, undated ones
+    last) are gathered per transaction before they meet the header, so neither
+    multiplies the other. Ids without a header give no row.
+    """
+    ids = keys.select("transaction_id").distinct()
+    sales = db.shop_transactions.where(F.col("transaction_type_id") == SALE).join(ids, "transaction_id", "left_semi")
+    line = F.struct("product_id", "brand", "type_name", "quantity", "unit_price", "tax_rate", "sub_total",
+                    "tax_amount", "line_total")
+    lines = priced_sale_lines(db, sales).where(F.col("type_name").isNotNull()).groupBy("transaction_id").agg(
+        F.sort_array(F.collect_list(line)).alias("lines"))
+    # Sorted by date, then id; the id leads the struct that is returned.
+    dated = F.struct("payment_date", "payment_id", "amount_paid", "payment_type")
+    payments = db.payment.join(ids, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.transform(
+        F.sort_array(F.collect_list(dated), asc=False),
+        lambda p: F.struct(p.payment_id.alias("payment_id"), p.payment_date.alias("payment_date"),
+                           p.amount_paid.alias("amount_paid"), p.payment_type.alias("payment_type"))).alias("payments"))
+    headers = transaction_headers(db, ids)
+    return headers.join(lines, "transaction_id", "left").join(payments, "transaction_id", "left").select(
+        *headers.columns, *[F.coalesce(F.col(c), F.array().cast(kind)).alias(c) for c, kind in
+                            (("lines", lines.schema["lines"].dataType), ("payments", payments.schema["payments"].dataType))])
+
+
+def repair_status_board(db: Tables, as_of: dt.datetime) -> DataFrame:
+    """Open repairs by status, oldest first, with their age in days and what is still owed.
+
+    A repair is open until it is completed or delivered; an unknown status is
+    open. Names are NULL where the customer or staff member does not exist.
+    """
+    status = F.lower(F.trim("repair_status"))
+    repairs = db.shop_transactions.where(
+        (F.col("transaction_type_id") == REPAIR) & ~F.coalesce(status.isin("completed", "delivered"), F.lit(False)))
+    return (
+        repairs.join(_names(db.customers, "customer_id", "customer_name"), "customer_id", "left")
+        .join(_names(db.staff, "staff_id", "staff_name"), "staff_id", "left")
+        .select("transaction_id", status.alias("status"),
+                F.datediff(local_ts(as_of), "transaction_date").alias("age_days"), "customer_name", "staff_name",
+                "repair_description", "transaction_date", "remaining_balance")
+        .orderBy("status", F.col("transaction_date").asc_nulls_last(), "transaction_id")
+    )
+
+
 def payment_ledger(db: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Payments with customer name and transaction type, newest first."""
     pay = db.payment
@@ -334,3 +378,13 @@ def ledger_reconciliation_job(spark, source: str) -> DataFrame:
 
 def basket_lines_job(spark, source: str) -> DataFrame:
     return basket_lines(load_db(spark, source))
+
+
+def requested_transactions_job(spark, source: str) -> DataFrame:
+    """The detail page of every transaction that a payment request names."""
+    db = load_db(spark, source)
+    return transaction_lookup(db, db.payment_requests)
+
+
+def repair_status_board_job(spark, source: str, as_of: dt.datetime) -> DataFrame:
+    return repair_status_board(load_db(spark, source), as_of)

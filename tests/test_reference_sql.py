@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from optiledger.operators.ids import assign_ids
-from optiledger.plans import catalog, ledger, people, quality, reports, writes
+from optiledger.plans import accounts, catalog, ledger, people, quality, reports, sales_analysis, writes
 from optiledger.plans.reference_sql import reference_queries
 from optiledger.sources.tables import load_db
 
@@ -68,6 +68,14 @@ QUERIES = {
     "check_references": quality.check_references,
     "check_prescription_required": quality.check_prescription_required,
     "check_prescription_owner": quality.check_prescription_owner,
+    "customer_statements": accounts.customer_statements,
+    "receivables_aging": lambda db: accounts.receivables_aging(db, dt.date(2021, 1, 1), dt.date(2024, 12, 1)),
+    "monthly_tax_report": sales_analysis.monthly_tax_report,
+    "sales_rollup": sales_analysis.sales_rollup,
+    "stock_coverage": lambda db: sales_analysis.stock_coverage(db, AS_OF),
+    "companion_products": sales_analysis.companion_products,
+    "repair_status_board": lambda db: ledger.repair_status_board(db, AS_OF),
+    "transaction_lookup_by_key": lambda db: ledger.transaction_lookup(db, db.payment_requests),
     "assign_ids": _assign,
     "open_sales": lambda db: writes.open_sales(db, db.baskets).output,
 }
