@@ -11,8 +11,9 @@ not depend on where micro-batches are cut or the query is restarted.
 Below ``output`` lie ``requests``, ``opening`` and ``decisions``, one folder
 per micro-batch each. Folders are only added to: a micro-batch that runs again
 after a failure repeats its rows, and readers take a request once and its
-latest decision (:func:`latest_decisions`). Each micro-batch reads the logged
-requests once, so larger micro-batches cost less in all.
+latest decision (:func:`latest_decisions`). Requests and opening amounts are
+stored by bucket, a hash of the key, and a micro-batch reads only the buckets
+of its own keys.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from optiledger.plans import writes
 from optiledger.schema import SCHEMAS
@@ -74,6 +76,29 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None],
         raise query.exception()
 
 
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def append_to_log(rows: DataFrame, key: str, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store rows in ``folder``, one folder per hash of their key within it."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    rows.withColumn(BUCKET, bucket).repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(folder)
+
+
+def logged_rows(spark: SparkSession, log: str, schema: T.StructType, keys: DataFrame, key: str,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """All rows of a log whose key is one of ``keys``, with their ``batch``; other buckets are not read."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in keys.select(bucket).distinct().collect()]
+    return read_log(spark, log, schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET).join(keys, key, "left_semi")
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
+    folders = [T.StructField("batch", T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+    return spark.read.schema(T.StructType(schema.fields + folders)).option("basePath", log).parquet(log)
+
+
 def _admit(stream: DataFrame, key: str, order: list[str], amount: str,
            stored: Callable[[], DataFrame], decide: Callable[[DataFrame, DataFrame], DataFrame],
            output: str, checkpoint: str) -> None:
@@ -81,14 +106,14 @@ def _admit(stream: DataFrame, key: str, order: list[str], amount: str,
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         own = f"batch={batch_id:012d}"
-        batch.write.mode("append").parquet(f"{output}/requests/{own}")
-        keys = spark.read.parquet(f"{output}/requests/{own}").select(key).distinct()
-        stored().select(key, amount).join(keys, key, "left_semi").write.mode("append").parquet(
-            f"{output}/opening/{own}")
-        requests = spark.read.parquet(f"{output}/requests").drop("batch").join(
-            keys, key, "left_semi").dropDuplicates(order)
-        opening = spark.read.parquet(f"{output}/opening").join(keys, key, "left_semi").groupBy(
-            key).agg(F.min(F.struct("batch", amount))[amount].alias(amount))
+        append_to_log(batch, key, f"{output}/requests/{own}")
+        keys = read_log(spark, f"{output}/requests", batch.schema).where(F.col("batch") == batch_id).select(
+            key).distinct()
+        amounts = stored().select(key, amount)
+        append_to_log(amounts.join(keys, key, "left_semi"), key, f"{output}/opening/{own}")
+        requests = logged_rows(spark, f"{output}/requests", batch.schema, keys, key).drop("batch").dropDuplicates(order)
+        opening = logged_rows(spark, f"{output}/opening", amounts.schema, keys, key).groupBy(key).agg(
+            F.min(F.struct("batch", amount))[amount].alias(amount))
         decide(requests, opening).withColumn("decided_at", F.current_timestamp()).write.mode(
             "append").parquet(f"{output}/decisions/{own}")
 

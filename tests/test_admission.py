@@ -84,3 +84,8 @@ def test_running_sum_would_be_wrong_here(spark, sf001):
         out.where("not accepted").select("transaction_id", F.col("seq").alias("s2")),
         "transaction_id").where(F.col("s2") < F.col("seq"))
     assert rejected_then_accepted.count() > 0
+
+
+def test_keys_whose_requests_fit_together_skip_the_sequential_pass(spark):
+    fits = [(1, 1, 60), (1, 2, None), (1, 3, 40), (2, 4, -1)]
+    assert decide(spark, fits, {1: 100, 2: -5}) == brute_fold(fits, {1: 100, 2: -5})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from optiledger.plans import reports, writes
 from optiledger.sources.tables import load_db
 from optiledger.streaming import jobs
+from optiledger.streaming.admission import append_to_log, logged_rows
 
 
 def _copy_split(src, dst, name, parts, shuffled=False):
@@ -111,3 +112,17 @@ def test_payments_on_sales_opened_after_the_first_start(spark):
     arrive("payment_requests", [(4, 2, D(10), now), (1, 1, D(40), now)], request)
     got = {r.seq: (r.accepted, r.balance_after) for r in jobs.stream_balances(spark, src, work).collect()}
     assert got == {1: (True, D(10)), 2: (False, D(10)), 3: (True, D(5)), 4: (False, D(5))}
+
+
+def test_a_log_reads_only_the_buckets_of_the_wanted_keys(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = spark.range(1000).select((F.col("id") % 200).alias("k"), F.col("id").alias("seq"))
+    for batch in range(2):
+        append_to_log(rows.where(F.col("seq") % 2 == batch), "k", f"{log}/batch={batch:012d}")
+    found = logged_rows(spark, log, rows.schema, spark.createDataFrame([(7,), (999,)], "k long"), "k")
+    assert sorted(r.seq for r in found.collect()) == [7, 207, 407, 607, 807]
+    assert len(found.inputFiles()) > 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan
+    append_to_log(rows.limit(0), "k", str(tmp_path / "none" / "batch=000000000000"))
+    assert logged_rows(spark, str(tmp_path / "none"), rows.schema, rows.select("k"), "k").count() == 0
