@@ -1,14 +1,17 @@
 """Masked language model scores: how well both neighbours of each word predict it.
 
-Words belong to classes: the most frequent words have one of their own, the
-others share the rest. A small network sees the classes of the two words on
-either side of a masked word and predicts its class; the word within the class
-is as likely as it is frequent in the corpus. A document's score is the sum of
-these log-probabilities over its words.
+A small network sees the two words on either side of a masked word and predicts
+it in two steps: first one of 32 groups, then one of the group's 32 codes. The
+512 most frequent words have codes of their own. The others share 512 codes by
+their hash, and each is as likely within its code as it is frequent in the corpus.
+So the neighbours change the probability of every word, however rare. Before
+training, the network gives each word its plain frequency; training adds what
+the neighbours tell. A document's score is the sum of these log-probabilities
+over its words.
 
 Every word of the corpus is counted exactly. The counts stay a distributed table
 that is joined to the documents' distinct words; only the most frequent words and
-the totals of the classes reach the driver. The network is trained on every document once:
+the totals of the codes reach the driver. The network is trained on every document once:
 in each round, all tasks train copies on their share of the round's documents
 in numpy, and the copies are averaged by the number of words they saw. A
 document's round follows a hash of its text, so reruns train on the same data.
@@ -26,21 +29,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optiledger.llm.text import hashed_counts, word_hashes
+from optiledger.llm.text import COUNTER_BLOCK, hashed_counts, word_hashes
 from optiledger.session import ship_package
 from optiledger.sources.storage import cut_lineage
 
-CLASSES, OWN_CLASSES = 64, 48
+GROUPS, MEMBERS = 32, 32
+CODES, OWN_CODES = GROUPS * MEMBERS, 512
 HIDDEN, REACH = 16, 2
 # Sixteenths of the corpus that each training round sees.
 ROUNDS = (1, 3, 12)
 BATCH = 2048
+# Keeps the first steps of training small.
+START_SQUARES = 1.0
 
 
-def word_classes(words: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The class of each word; ``own`` holds the words with their own class, sorted."""
+def word_codes(words: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The code of each word; ``own`` holds the words with their own code, sorted."""
+    shared = OWN_CODES + (words >> np.uint64(13)).astype(np.int64) % (CODES - OWN_CODES)
+    if len(own) == 0:
+        return shared
     at = np.minimum(np.searchsorted(own, words), len(own) - 1)
-    shared = OWN_CLASSES + (words >> np.uint64(13)).astype(np.int64) % (CLASSES - OWN_CLASSES)
     return np.where(own[at] == words, at, shared)
 
 
@@ -56,83 +64,111 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(-1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(-1, keepdims=True))
+    return scores
+
+
 class WindowNetwork:
-    """Predicts a word's class from those of its neighbours, all parameters in one array."""
-
-    def __init__(self, parameters: np.ndarray | None = None):
-        shapes = [(2 * REACH, CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-        sizes = [int(np.prod(s)) for s in shapes]
-        if parameters is None:
-            parameters = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
-            parameters[-CLASSES:] = 0
+    """Predicts a word's code from those of its neighbours, all parameters in one array."""
+
+    SHAPES = [(CODES + 1, HIDDEN), (2 * REACH, HIDDEN), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, MEMBERS),
+              (GROUPS, MEMBERS)]
+
+    def __init__(self, parameters: np.ndarray):
         self.parameters = parameters.astype(np.float32)
-        cuts = np.cumsum(sizes)[:-1]
-        self.inputs, self.output, self.bias = (
-            p.reshape(s) for p, s in zip(np.split(self.parameters, cuts), shapes))
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and log-probabilities of all classes, for rows of neighbours."""
-        hidden = self.inputs[0][context[:, 0]]
-        for i in range(1, 2 * REACH):
-            hidden = hidden + self.inputs[i][context[:, i]]
-        hidden = np.tanh(hidden)
-        scores = hidden @ self.output + self.bias
-        scores -= scores.max(1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-        return hidden, scores
-
-    def log_probability(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        out = np.empty(len(classes), np.float32)
-        for a in range(0, len(classes), BATCH):
-            part = classes[a:a + BATCH]
-            out[a:a + BATCH] = self.forward(context[a:a + BATCH])[1][np.arange(len(part)), part]
+        cuts = np.cumsum([int(np.prod(s)) for s in self.SHAPES])[:-1]
+        self.words, self.places, self.groups, self.group_bias, self.members, self.member_bias = (
+            p.reshape(s) for p, s in zip(np.split(self.parameters, cuts), self.SHAPES))
+
+    @classmethod
+    def untrained(cls, totals: np.ndarray) -> WindowNetwork:
+        """Gives each code the probability it has by its number of occurrences, whatever the neighbours."""
+        r = np.random.default_rng(0)
+        network = cls(np.zeros(sum(int(np.prod(s)) for s in cls.SHAPES)))
+        network.words[:] = r.normal(0, 0.3, network.words.shape)
+        network.places[:] = r.normal(0, 1, network.places.shape)
+        totals = np.maximum(totals, 0.5).reshape(GROUPS, MEMBERS)
+        network.group_bias[:] = np.log(totals.sum(1) / totals.sum())
+        network.member_bias[:] = np.log(totals / totals.sum(1, keepdims=True))
+        return network
+
+    def _steps(self, context: np.ndarray, codes: np.ndarray):
+        """Rows sorted by group, as runs, with hidden values and both steps' log-probabilities."""
+        group, member = np.divmod(codes, MEMBERS)
+        near = self.words[context]
+        hidden = np.tanh(np.einsum("npk,pk->nk", near, self.places))
+        first = _log_softmax(hidden @ self.groups + self.group_bias)
+        order = np.argsort(group, kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        second = np.empty((len(codes), MEMBERS), np.float32)
+        runs = [(g, order[a:b]) for g, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        for g, rows in runs:
+            second[rows] = hidden[rows] @ self.members[g] + self.member_bias[g]
+        return group, member, near, hidden, first, _log_softmax(second), runs
+
+    def log_probability(self, context: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        out = np.empty(len(codes), np.float32)
+        for a in range(0, len(codes), BATCH):
+            group, member, _, _, first, second, _ = self._steps(context[a:a + BATCH], codes[a:a + BATCH])
+            rows = np.arange(len(group))
+            out[a:a + BATCH] = first[rows, group] + second[rows, member]
         return out
 
-    def train(self, context: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float = 0.05) -> None:
+    def train(self, context: np.ndarray, codes: np.ndarray, squares: np.ndarray, rate: float = 0.2) -> None:
         """One pass of gradient steps, scaled by past squared gradients (Adagrad)."""
         gradient = WindowNetwork(np.zeros_like(self.parameters))
-        for a in range(0, len(classes), BATCH):
-            seen, wanted = context[a:a + BATCH], classes[a:a + BATCH]
-            hidden, scores = self.forward(seen)
-            error = -np.exp(scores)
-            error[np.arange(len(wanted)), wanted] += 1
-            error /= len(wanted)
-            np.matmul(hidden.T, error, out=gradient.output)
-            gradient.bias[:] = error.sum(0)
-            inner = (error @ self.output.T) * (1 - hidden ** 2)
-            for i in range(2 * REACH):
-                one_hot = np.zeros((len(wanted), CLASSES + 1), np.float32)
-                one_hot[np.arange(len(wanted)), seen[:, i]] = 1
-                np.matmul(one_hot.T, inner, out=gradient.inputs[i])
+        columns = np.arange(HIDDEN)
+        for a in range(0, len(codes), BATCH):
+            seen = context[a:a + BATCH]
+            group, member, near, hidden, first, second, runs = self._steps(seen, codes[a:a + BATCH])
+            rows = np.arange(len(group))
+            for scores, wanted in ((first, group), (second, member)):
+                np.exp(scores, out=scores)
+                np.negative(scores, out=scores)
+                scores[rows, wanted] += 1
+            gradient.parameters[:] = 0
+            gradient.groups[:], gradient.group_bias[:] = hidden.T @ first, first.sum(0)
+            inner = first @ self.groups.T
+            for g, run in runs:
+                error = second[run]
+                gradient.members[g], gradient.member_bias[g] = hidden[run].T @ error, error.sum(0)
+                inner[run] += error @ self.members[g].T
+            inner *= 1 - hidden ** 2
+            gradient.places[:] = np.einsum("npk,nk->pk", near, inner)
+            cells = (seen[:, :, None] * HIDDEN + columns).ravel()
+            gradient.words[:] = np.bincount(
+                cells, (inner[:, None] * self.places).ravel(), gradient.words.size).reshape(gradient.words.shape)
             squares += gradient.parameters ** 2
-            self.parameters += rate * gradient.parameters / (np.sqrt(squares) + 1e-6)
+            self.parameters += rate * gradient.parameters / np.sqrt(squares)
 
 
 def windows(texts: pa.Array, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of a column: each word's row, hash, class and neighbours' classes."""
+    """For slices of a column: each word's row, hash, code and neighbours' codes."""
     for first, words, bounds in word_hashes(texts):
         if len(words) == 0:
             continue
         row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         at = np.arange(len(words)) + REACH * (row + 1)
-        padded = np.full(len(words) + REACH * (len(bounds) + 1), CLASSES)
-        padded[at] = word_classes(words, own)
+        padded = np.full(len(words) + REACH * (len(bounds) + 1), CODES)
+        padded[at] = word_codes(words, own)
         near = [i for i in range(-REACH, REACH + 1) if i]
         yield row + first, words, padded[at], np.stack([padded[at + i] for i in near], 1)
 
 
-def train_network(texts: DataFrame, own_words) -> WindowNetwork:
-    """Train on each text of ``texts`` once; ``own_words`` is a broadcast array."""
-    network = WindowNetwork()
+def train_network(texts: DataFrame, own_words, totals: np.ndarray) -> WindowNetwork:
+    """Train on each text once; ``own_words`` is a broadcast array, ``totals`` counts each code's words."""
+    network = WindowNetwork.untrained(totals)
     size = len(network.parameters)
-    width = -(-(size + 1) // 1024) * 1024
+    width = -(-(size + 1) // COUNTER_BLOCK) * COUNTER_BLOCK
     part = F.pmod(F.xxhash64("text"), F.lit(sum(ROUNDS)))
     start = 0
     for share in ROUNDS:
         now = texts.sparkSession.sparkContext.broadcast(network.parameters)
 
         def learn(batches: Iterator[pa.RecordBatch], now=now) -> np.ndarray:
-            own, squares, seen = WindowNetwork(now.value.copy()), np.full(size, 1e-4, np.float32), 0
+            own, squares, seen = WindowNetwork(now.value.copy()), np.full(size, START_SQUARES, np.float32), 0
             for batch in batches:
                 for _, _, wanted, context in windows(batch.column(0), own_words.value):
                     own.train(context, wanted, squares)
@@ -153,18 +189,23 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     rows = df.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = rows.select("text")
     counts = cut_lineage(count_words(texts))
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()]
-    own_words = spark.sparkContext.broadcast(np.sort(np.array(top, np.int64).view(np.uint64)))
-    sharing = counts.where(~F.col("word").isin(top))
-    totals = np.ones(CLASSES)
-    group = F.pmod(F.shiftrightunsigned("word", 13), F.lit(CLASSES - OWN_CLASSES))
-    for r in sharing.groupBy(group.alias("group")).agg(F.sum("n").alias("n")).collect():
-        totals[OWN_CLASSES + r.group] = r.n
-    log_totals = np.log(totals)
-    parameters = spark.sparkContext.broadcast(train_network(texts, own_words).parameters)
+    top = counts.orderBy(F.desc("n"), "word").limit(OWN_CODES).collect()
+    words, n = np.array([(r.word, r.n) for r in top], np.int64).reshape(-1, 2).T
+    words = words.astype(np.uint64)
+    order = np.argsort(words)
+    own_words = spark.sparkContext.broadcast(words[order])
+    sharing = counts.where(~F.col("word").isin([r.word for r in top]))
+    totals = np.zeros(CODES)
+    totals[:len(n)] = n[order]
+    code = OWN_CODES + F.pmod(F.shiftrightunsigned("word", 13), F.lit(CODES - OWN_CODES))
+    for r in sharing.groupBy(code.alias("code")).agg(F.sum("n").alias("n")).collect():
+        totals[r.code] = r.n
+    parameters = spark.sparkContext.broadcast(train_network(texts, own_words, totals).parameters)
+    log_totals = np.log(np.maximum(totals, 1))
+    log_totals[:OWN_CODES] = 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's distinct words of shared classes, and one row for all its other words."""
+        """Each text's distinct words of shared codes, and one row for all its other words."""
         network, own = WindowNetwork(parameters.value), own_words.value
         for batch in batches:
             keys = batch.column(0).to_numpy()
@@ -172,7 +213,7 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
             for row, words, wanted, context in windows(batch.column(2), own):
                 found = network.log_probability(context, wanted) - log_totals[wanted]
                 total += np.bincount(row, found, len(keys))
-                rare = wanted >= OWN_CLASSES
+                rare = wanted >= OWN_CODES
                 frequent += np.bincount(row[~rare], minlength=len(keys))
                 row, words = row[rare], words[rare]
                 order = np.argsort(words)
@@ -181,7 +222,7 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
                 first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (words[1:] != words[:-1])][:len(row)])
                 yield _word_rows(keys[row[first]], pa.nulls(len(first), pa.int64()), words[first],
                                  np.diff(first, append=len(row)), np.zeros(len(first)))
-            # Words with their own class are not in the joined counts, so any of them can be the key.
+            # Words with their own code are not in the joined counts, so any of them can be the key.
             spread = own[keys % len(own)] if len(own) else np.zeros(len(keys), np.uint64)
             yield _word_rows(keys, batch.column(1), spread, frequent, total)
 
