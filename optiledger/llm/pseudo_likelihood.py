@@ -38,7 +38,7 @@ CODES, OWN_CODES = GROUPS * MEMBERS, 512
 HIDDEN, REACH = 16, 2
 # Sixteenths of the corpus that each training round sees.
 ROUNDS = (1, 3, 12)
-BATCH = 2048
+BATCH = 4096
 # Keeps the first steps of training small.
 START_SQUARES = 1.0
 
@@ -64,9 +64,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(-1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(-1, keepdims=True))
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities of each column, in place. Columns, as numpy adds up long rows much faster."""
+    scores -= scores.max(0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(0)
     return scores
 
 
@@ -95,51 +97,49 @@ class WindowNetwork:
         return network
 
     def _steps(self, context: np.ndarray, codes: np.ndarray):
-        """Rows sorted by group, as runs, with hidden values and both steps' log-probabilities."""
-        group, member = np.divmod(codes, MEMBERS)
-        near = self.words[context]
+        """Neighbours, hidden values and both steps' probabilities, for words sorted by code."""
+        near = self.words.take(context, 0)
         hidden = np.tanh(np.einsum("npk,pk->nk", near, self.places))
-        first = _log_softmax(hidden @ self.groups + self.group_bias)
-        order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        second = np.empty((len(codes), MEMBERS), np.float32)
-        runs = [(g, order[a:b]) for g, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-        for g, rows in runs:
-            second[rows] = hidden[rows] @ self.members[g] + self.member_bias[g]
-        return group, member, near, hidden, first, _log_softmax(second), runs
+        first = _softmax(self.groups.T @ hidden.T + self.group_bias[:, None])
+        bounds = np.searchsorted(codes, np.arange(GROUPS + 1) * MEMBERS)
+        runs = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        second = np.empty((MEMBERS, len(codes)), np.float32)
+        for g, run in runs:
+            second[:, run] = self.members[g].T @ hidden[run].T + self.member_bias[g][:, None]
+        return near, hidden, first, _softmax(second), runs
 
     def log_probability(self, context: np.ndarray, codes: np.ndarray) -> np.ndarray:
         out = np.empty(len(codes), np.float32)
         for a in range(0, len(codes), BATCH):
-            group, member, _, _, first, second, _ = self._steps(context[a:a + BATCH], codes[a:a + BATCH])
-            rows = np.arange(len(group))
-            out[a:a + BATCH] = first[rows, group] + second[rows, member]
+            order = np.argsort(codes[a:a + BATCH]) + a
+            wanted, rows = codes[order], np.arange(len(order))
+            _, _, first, second, _ = self._steps(context[order], wanted)
+            chance = first[wanted // MEMBERS, rows] * second[wanted % MEMBERS, rows]
+            out[order] = np.log(np.maximum(chance, np.finfo(np.float32).tiny))
         return out
 
     def train(self, context: np.ndarray, codes: np.ndarray, squares: np.ndarray, rate: float = 0.2) -> None:
         """One pass of gradient steps, scaled by past squared gradients (Adagrad)."""
         gradient = WindowNetwork(np.zeros_like(self.parameters))
-        columns = np.arange(HIDDEN)
         for a in range(0, len(codes), BATCH):
-            seen = context[a:a + BATCH]
-            group, member, near, hidden, first, second, runs = self._steps(seen, codes[a:a + BATCH])
-            rows = np.arange(len(group))
-            for scores, wanted in ((first, group), (second, member)):
-                np.exp(scores, out=scores)
-                np.negative(scores, out=scores)
-                scores[rows, wanted] += 1
+            order = np.argsort(codes[a:a + BATCH]) + a
+            seen, wanted, rows = context[order], codes[order], np.arange(len(order))
+            near, hidden, first, second, runs = self._steps(seen, wanted)
+            for chances, right in ((first, wanted // MEMBERS), (second, wanted % MEMBERS)):
+                np.negative(chances, out=chances)
+                chances[right, rows] += 1
             gradient.parameters[:] = 0
-            gradient.groups[:], gradient.group_bias[:] = hidden.T @ first, first.sum(0)
-            inner = first @ self.groups.T
+            gradient.groups[:], gradient.group_bias[:] = (first @ hidden).T, first.sum(1)
+            inner = (self.groups @ first).T
             for g, run in runs:
-                error = second[run]
-                gradient.members[g], gradient.member_bias[g] = hidden[run].T @ error, error.sum(0)
-                inner[run] += error @ self.members[g].T
+                error = second[:, run]
+                gradient.members[g], gradient.member_bias[g] = (error @ hidden[run]).T, error.sum(1)
+                inner[run] += (self.members[g] @ error).T
             inner *= 1 - hidden ** 2
             gradient.places[:] = np.einsum("npk,nk->pk", near, inner)
-            cells = (seen[:, :, None] * HIDDEN + columns).ravel()
-            gradient.words[:] = np.bincount(
-                cells, (inner[:, None] * self.places).ravel(), gradient.words.size).reshape(gradient.words.shape)
+            seen = np.ascontiguousarray(seen.T).ravel()
+            for k in range(HIDDEN):
+                gradient.words[:, k] = np.bincount(seen, np.outer(self.places[:, k], inner[:, k]).ravel(), CODES + 1)
             squares += gradient.parameters ** 2
             self.parameters += rate * gradient.parameters / np.sqrt(squares)
 
