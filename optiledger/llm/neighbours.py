@@ -10,10 +10,12 @@ smallest first. Candidates of all tables are compared exactly in double
 precision.
 
 Equal vectors are indexed once with their smallest ids, which is exact since
-they tie. Vectors of one bucket travel in blocks, and a bucket of any size is
-met block by block, so no task holds a bucket. Each task keeps the best
-``k + 1`` vectors per query and drops the rest. Queries whose buckets hold too
-few vectors, as in small tables, are compared with all vectors, in blocks.
+they tie. Vectors and queries are stored once, in blocks that carry their
+buckets. Blocks meet in pairs, in which only vectors of a probed bucket are
+compared, so no vector is copied for each of its probes and no task holds a
+bucket. Each task keeps the best ``k + 1`` vectors per query and drops the rest.
+Queries whose buckets hold too few vectors, as in small tables, are compared
+with all vectors.
 
 Vectors that are null, zero, of an unusual length, or hold null or non-finite
 components take no part, nor do rows with a null id. Rows that repeat an id and
@@ -33,7 +35,10 @@ from optiledger.session import ship_package
 from optiledger.sources.storage import cut_lineage
 
 TABLES, PROJECTIONS, WIDTH, PROBES = 6, 6, 2.0, 56
-BLOCK_VECTORS = 8192
+# Vectors and queries of a block, and blocks of vectors that a task compares with a block of queries.
+BLOCK_VECTORS, QUERY_BLOCK, BLOCKS_TOGETHER = 65536, 2048, 4
+# Candidates per query that are held before all but the best are dropped.
+HELD = 100
 
 
 class Hashes:
@@ -77,38 +82,34 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _blocks(hashes: Hashes, probes: int | None):
-    """Turn batches of (id, vector) into one row per table, bucket and batch."""
+def _blocks(hashes: Hashes | None, probes: int | None, rows: int):
+    """Turn (id, vector) rows into blocks with the buckets of each table; without hashes all share one bucket."""
+    def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids = np.concatenate([p.column(0).to_numpy() for p in parts])
+        vectors = np.concatenate([_matrix(p.column(1)) for p in parts])
+        if hashes is None:
+            buckets = np.zeros((len(ids), 1, 1), np.int64)
+        else:
+            buckets = hashes.index(vectors)[:, :, None] if probes is None else hashes.probe(vectors, probes)
+        columns = ids, vectors, buckets.transpose(1, 0, 2)
+        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns],
+                                          names=["ids", "vectors", "buckets"])
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1))
-            found = hashes.index(vectors)[:, :, None] if probes is None else hashes.probe(vectors, probes)
-            for table in range(found.shape[1]):
-                buckets = found[:, table]
-                row = np.repeat(np.arange(len(ids)), buckets.shape[1])
-                order = np.argsort(buckets.ravel(), kind="stable")
-                sorted_, row = buckets.ravel()[order], row[order]
-                cuts = np.flatnonzero(np.r_[True, np.diff(sorted_) != 0])
-                parts = np.split(row, cuts[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(cuts), table, np.int32)), pa.array(sorted_[cuts]),
-                     pa.array([ids[p].tobytes() for p in parts], pa.binary()),
-                     pa.array([vectors[p].astype(np.float64).tobytes() for p in parts], pa.binary())],
-                    names=["table", "bucket", "ids", "vectors"])
+            while batch.num_rows:
+                parts.append(batch.slice(0, rows - held))
+                held += parts[-1].num_rows
+                batch = batch.slice(parts[-1].num_rows)
+                if held == rows:
+                    yield block(parts)
+                    parts, held = [], 0
+        if parts:
+            yield block(parts)
     return build
 
 
-def _whole_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of (id, vector) into one row."""
-    for batch in batches:
-        if batch.num_rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([batch.column(0).to_numpy().tobytes()], pa.binary()),
-                 pa.array([_matrix(batch.column(1)).tobytes()], pa.binary())], names=["ids", "vectors"])
-
-
 def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
     """The k best distinct vectors of each query."""
     query, vector, score = (np.concatenate(x) for x in zip(*found))
@@ -123,28 +124,50 @@ def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]
     return query[rank < k], vector[rank < k], score[rank < k]
 
 
-def _compare(k: int, dimensions: int):
-    """Keep each query's k best vectors over the block pairs of a partition."""
+def _compare(k: int, dimensions: int, tables: int):
+    """Keep each query's k best vectors among those that share a bucket with it, over pairs of blocks."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[np.ndarray, ...]] = []
-        held, least = 0, {}
+        asking, found, held = None, [], 0
+
+        def best() -> pa.RecordBatch:
+            rows, vectors, scores = _best(found, k)
+            return pa.RecordBatch.from_arrays([pa.array(queries[rows]), pa.array(vectors), pa.array(scores)],
+                                              names=["query", "vector", "score"])
+
         for batch in batches:
-            for q_ids, q_vectors, ids, vectors in zip(*[c.to_pylist() for c in batch.columns]):
-                queries, others = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64)
-                scores = np.frombuffer(q_vectors).reshape(-1, dimensions) @ np.frombuffer(vectors).reshape(-1, dimensions).T
-                bars = np.array([least.get(q, -np.inf) for q in queries.tolist()])
-                i, j = np.nonzero(scores >= bars[:, None])
-                found.append((queries[i], others[j], scores[i, j]))
-                held += len(i)
-                if held > 1_000_000:
-                    best = _best(found, k)
-                    found, held = [best], len(best[0])
-                    last = np.flatnonzero(np.r_[np.diff(best[0]) != 0, True])
-                    full = np.diff(np.r_[-1, last]) == k
-                    # A little below the last score, as products may round differently.
-                    least = dict(zip(best[0][last[full]].tolist(), (best[2][last[full]] - 1e-9).tolist()))
+            for q_ids, q_vectors, q_buckets, ids, vectors, buckets in zip(*[c.to_pylist() for c in batch.columns]):
+                if q_ids != asking:
+                    if found:
+                        yield best()
+                    asking, found, held = q_ids, [], 0
+                    queries, looking = np.frombuffer(q_ids, np.int64), np.frombuffer(q_vectors).reshape(-1, dimensions)
+                    probed = np.frombuffer(q_buckets, np.int64).reshape(tables, -1)
+                    q_order = np.argsort(probed, axis=1, kind="stable")
+                    probed = np.take_along_axis(probed, q_order, 1)
+                    q_order //= probed.shape[1] // len(queries)
+                    bars = np.full(len(queries), -np.inf)
+                others, stored = np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, dimensions)
+                for table, own in enumerate(np.frombuffer(buckets, np.int64).reshape(tables, -1)):
+                    order = np.argsort(own, kind="stable")
+                    starts = np.flatnonzero(np.r_[True, np.diff(own[order]) != 0])
+                    low, high = (np.searchsorted(probed[table], own[order][starts], side) for side in ("left", "right"))
+                    for members, a, b in zip(np.split(order, starts[1:]), low, high):
+                        if a == b:
+                            continue
+                        row = q_order[table, a:b]
+                        scores = looking[row] @ stored[members].T
+                        i, j = np.nonzero(scores >= bars[row, None])
+                        found.append((row[i], others[members[j]], scores[i, j]))
+                        held += len(i)
+                        if held > HELD * len(queries):
+                            found = [_best(found, k)]
+                            held = len(found[0][0])
+                            last = np.flatnonzero(np.r_[np.diff(found[0][0]) != 0, True])
+                            full = last[np.diff(np.r_[-1, last]) == k]
+                            # A little below the last score, as products may round differently.
+                            bars[found[0][0][full]] = found[0][2][full] - 1e-9
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best(found, k)], names=["query", "vector", "score"])
+            yield best()
     return compare
 
 
@@ -183,29 +206,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     asked = cut_lineage(asked.join(distinct.select("vector", "first"), "vector", "left").select(
         "query_id", F.coalesce("first", -F.col("query_id") - 1).alias("query"), "vector"))
 
-    def blocks(df: DataFrame, rows: int, probes: int | None) -> DataFrame:
-        dealt = df.repartition(-(-rows // BLOCK_VECTORS) or 1)
-        return dealt.mapInArrow(_blocks(hashes, probes), "table int, bucket long, ids binary, vectors binary")
-
-    looking = asked.groupBy("query").agg(F.first("vector").alias("vector"))
-    probed = blocks(looking, looking.count(), probes).withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
-    indexed = blocks(distinct.select("first", "vector"), distinct.count(), None)
-    met = probed.join(indexed, ["table", "bucket"]).select("q_ids", "q_vectors", "ids", "vectors")
-
-    def best_of(met: DataFrame) -> DataFrame:
-        found = met.mapInArrow(_compare(k + 1, common.n), "query long, vector long, score double")
+    looking = cut_lineage(asked.groupBy("query").agg(F.first("vector").alias("vector")))
+    stored = distinct.select(F.col("first").alias("id"), "vector")
+    n_stored = distinct.count()
+
+    def best_of(looking: DataFrame, hashes: Hashes | None) -> DataFrame:
+        """The best k + 1 vectors of each query; blocks are stored once, as every pair of them meets."""
+        def blocks(df: DataFrame, count: int, probes: int | None, rows: int, together: int) -> DataFrame:
+            parts = max(1, min(count // QUERY_BLOCK, spark.sparkContext.defaultParallelism), -(-count // (rows * together)))
+            return cut_lineage(df.repartition(parts).mapInArrow(
+                _blocks(hashes, probes, rows), "ids binary, vectors binary, buckets binary"))
+
+        asking = blocks(looking, looking.count(), probes, QUERY_BLOCK, 1)
+        others = blocks(stored, n_stored, None, BLOCK_VECTORS, BLOCKS_TOGETHER)
+        met = asking.toDF("q_ids", "q_vectors", "q_buckets").crossJoin(others.hint("shuffle_replicate_nl"))
+        found = met.mapInArrow(_compare(k + 1, common.n, tables if hashes else 1), "query long, vector long, score double")
         merged = found.groupBy("query", "vector").agg(F.max("score").alias("score"))
         best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
-        return merged.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+        return cut_lineage(merged.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1))
 
-    merged = cut_lineage(best_of(met))
-    enough = merged.where(F.col("nth") == F.least(F.lit(k + 1), F.lit(distinct.count()))).select("query")
+    merged = best_of(looking, hashes)
+    enough = merged.where(F.col("nth") == min(k + 1, n_stored)).select("query")
     short = looking.join(enough, "query", "left_anti")
     if not short.isEmpty():
-        whole = "ids binary, vectors binary"
-        asking = short.select("query", "vector").mapInArrow(_whole_batches, whole).toDF("q_ids", "q_vectors")
-        others = distinct.select("first", "vector").mapInArrow(_whole_batches, whole)
-        merged = merged.join(enough, "query", "left_semi").union(best_of(asking.crossJoin(others)))
+        merged = merged.join(enough, "query", "left_semi").union(best_of(short, None))
     members = merged.join(distinct.select(F.col("first").alias("vector"), "ids"), "vector").select(
         "query", "score", F.explode("ids").alias("vec_id"))
     final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from optiledger.llm.neighbours import nearest
+from optiledger.llm.neighbours import Hashes, _blocks, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, query_id int, score int"
 
@@ -49,3 +50,13 @@ def test_small_tables_give_all_candidates(spark):
     got = nearest(df, df).collect()
     assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(15) for b in range(15) if a != b}
     assert len(got) == 15 * 14
+
+
+def test_blocks_hold_each_vector_once():
+    x = np.random.default_rng(5).normal(size=(700, 8))
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.arange(a, b)), pa.array(x[a:b].tolist())], names=["id", "vector"])
+               for a, b in ((0, 250), (250, 700))]
+    for probes in (None, 5):
+        made = [b.to_pydict() for b in _blocks(Hashes(8, 9.0), probes, 300)(iter(batches))]
+        assert [len(b["ids"][0]) // 8 for b in made] == [300, 300, 100]
+        assert b"".join(b["vectors"][0] for b in made) == x.tobytes()
