@@ -222,13 +222,24 @@ def _parents(db: Tables) -> dict[str, list[tuple[str, DataFrame | None, Column |
     return out
 
 
+def _join_known(df: DataFrame, right: DataFrame, column: str) -> DataFrame:
+    """Left join on a column that many rows may lack.
+
+    Rows without a value match nothing. They are dealt out by a hash of the
+    whole row, as all of them would meet in one task otherwise.
+    """
+    own = F.when(F.col(column).isNull(), F.xxhash64(*df.columns)).otherwise(F.xxhash64(column))
+    return df.withColumn("_dealt", own).join(
+        right.withColumn("_dealt", F.xxhash64(column)), [column, "_dealt"], "left").drop("_dealt")
+
+
 def _with_missing(df: DataFrame, parents) -> DataFrame:
     """Add ``_missing``: the column and value of each reference without a parent."""
     columns, broken = df.columns, []
     for i, (col, keys, ok) in enumerate(parents):
         if keys is not None:
             flag = f"_has{i}"
-            df = df.join(keys.withColumn(flag, F.lit(True)), col, "left")
+            df = _join_known(df, keys.withColumn(flag, F.lit(True)), col)
             ok = F.col(flag).isNotNull()
         broken.append(F.when(F.col(col).isNotNull() & ~ok,
                              F.struct(F.lit(col).alias("column_name"),

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from optiledger.plans import quality
@@ -71,3 +72,28 @@ def test_only_faulty_rows_and_surplus_copies_are_quarantined(spark):
 
     assert found(clean) == [(1, 2, 1), (1, 3, 1), (2, 1, 1), (2, 2, 4)]
     assert found(bad) == [(1, 1, -1), (1, 3, 1), (1, 3, 1), (2, 1, 1), (2, 2, 0)]
+
+
+def _task_sizes(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins that shuffle both sides to eight tasks, as those of large tables do."""
+    made = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in made}
+    for name, value in made.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_rows_without_a_reference_do_not_meet_in_one_task(spark, shuffled_joins):
+    lines = spark.createDataFrame([(i, 7 if i == 5 else None) for i in range(800)], "transaction_id long, prescription_id long")
+    keys = spark.createDataFrame([(1,)], "prescription_id long")
+    marked = quality._with_missing(lines, [("prescription_id", keys, None)])
+    assert max(_task_sizes(marked)) < 200
+    assert [r.transaction_id for r in marked.where(F.size("_missing") > 0).collect()] == [5]
