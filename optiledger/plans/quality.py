@@ -400,7 +400,7 @@ def _marked(db: Tables, table: str, parents) -> DataFrame:
             F.count(F.lit(1)).alias("_n"), F.min(F.struct("_bad", "_row")).alias("_first"),
         ).where(F.col("_n") > 1).drop("_n")
         held = F.col("_first").isNotNull()
-        df = df.join(first, "_key", "left").select(
+        df = _join_known(df, first, "_key").select(
             *columns, (F.col("_bad") | (held & (F.col("_row") != F.col("_first._row")))).alias("_bad"),
             (F.col("_repeats") | held).alias("_repeats"), "_row")
     return df.drop("_row")

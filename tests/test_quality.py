@@ -97,3 +97,10 @@ def test_rows_without_a_reference_do_not_meet_in_one_task(spark, shuffled_joins)
     marked = quality._with_missing(lines, [("prescription_id", keys, None)])
     assert max(_task_sizes(marked)) < 200
     assert [r.transaction_id for r in marked.where(F.size("_missing") > 0).collect()] == [5]
+
+
+def test_rows_without_a_unique_key_do_not_meet_in_one_task(spark, shuffled_joins):
+    specs = spark.createDataFrame([(i, "FRAME", "M1", None, None, None) for i in range(800)], SCHEMAS["product_spec"])
+    marked = quality._marked(Tables(spark, frames={"product_spec": specs}), "product_spec", None)
+    assert max(_task_sizes(marked)) < 200
+    assert marked.where("_bad or _repeats").count() == 0
