@@ -104,3 +104,12 @@ def test_rows_without_a_unique_key_do_not_meet_in_one_task(spark, shuffled_joins
     marked = quality._marked(Tables(spark, frames={"product_spec": specs}), "product_spec", None)
     assert max(_task_sizes(marked)) < 200
     assert marked.where("_bad or _repeats").count() == 0
+
+
+def test_faults_are_found_without_another_copy_of_the_table(spark, monkeypatch):
+    stored = spark.createDataFrame([(1, "Steel", None), (2, "steel", None), (3, " ", None)], SCHEMAS["materials"]).localCheckpoint()
+    monkeypatch.setattr(quality, "cut_lineage", None)
+    rows = quality._row_faults(stored, "materials", []).collect()
+    assert {r.material_id: r.reason for r in rows} == {
+        1: "material_name: repeated", 2: "material_name: repeated", 3: "material_name: required"}
+    assert len({r._row for r in rows}) == 3
