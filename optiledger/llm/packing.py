@@ -40,6 +40,8 @@ END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Ends a word in the rank table; words never hold it.
 WORD_END = b"\n"
+# Text that is encoded at a time, to bound the memory of a task.
+ENCODED_BYTES = 2 << 20
 
 
 class WordEncoder:
@@ -105,6 +107,19 @@ def encode_texts(encoder: WordEncoder, texts: pa.Array) -> Iterator[bytes]:
         yield raw[a:b].tobytes()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], limit: int = ENCODED_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``limit`` bytes; what each took is given back before the next.
+
+    Encoding takes many times the memory of the text, and workers that earlier
+    tasks used may still hold theirs.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * limit // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            pa.default_memory_pool().release_unused()
+            yield batch.slice(start, rows)
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -121,7 +136,7 @@ def token_pieces(df: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
         key = hash(definition.value)
         if key not in _encoders:
             _encoders[key] = WordEncoder(definition.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for row, ids in enumerate(encode_texts(_encoders[key], batch.column(1))):
                 ids += end

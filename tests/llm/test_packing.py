@@ -2,12 +2,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from optiledger.llm.packing import TOKENIZER_FILE, pack_documents, pack_runs
+from optiledger.llm.packing import TOKENIZER_FILE, pack_documents, pack_runs, small_batches
 
 
 @settings(max_examples=60, deadline=None)
@@ -30,6 +31,14 @@ def test_every_piece_gets_its_own_place(lengths):
     assert best <= len(used) <= max(best + 1, 11 * best // 9 + 1)
 
 
+def test_texts_are_encoded_a_few_at_a_time():
+    texts = ["a" * 100] * 500 + ["b" * 5000] + [""] * 20
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(small_batches([batch, batch.slice(0, 0)], 4000))
+    assert max(p.nbytes for p in parts) < 10_000
+    assert [t for p in parts for t in p.column(1).to_pylist()] == texts
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
