@@ -8,13 +8,12 @@ unless one collection has no half key in common, so the chance to miss them is
 at most 2 * (1 - s**3)**10: 0.0002 at 0.85, far less above. Half keys of the
 first collection that only one document has are dropped before keys are formed.
 
-Candidates are verified on their full shingle sets. In a few rounds, each
-document meets the closest of the documents that lead its tables and lie in
-another group than its own; other leaders are drawn each time. This joins most
-of a large group by few pairs. Then all pairs are verified that share a table
-but still lie in different groups, so no group, however large, is spread into
-all its pairs. Lengths and 512-bit parities of the sets sort out pairs that
-cannot link.
+Candidates are verified on their full shingle sets. A few leaders are drawn in
+each table, and each document first meets the closest leader of every draw.
+This joins most of a large group by few pairs. Then all pairs are verified that
+share a table but still lie in different groups, so no group, however large, is
+spread into all its pairs. Lengths and 512-bit parities of the sets sort out
+pairs that cannot link.
 
 Equal sets are handled as one. A null text has no words; texts without words
 are linked with nothing. Rows with a null id are returned but link nothing.
@@ -37,7 +36,7 @@ from optiledger.session import ship_package
 from optiledger.sources.storage import cut_lineage
 
 HALF_KEYS, MINHASHES = 10, 3
-LEADER_ROUNDS = 3
+LEADERS = 3
 # Shingles that are hashed at a time, to bound the memory of long texts.
 SLICE = 1 << 14
 
@@ -89,10 +88,9 @@ def table_keys(nodes: DataFrame) -> DataFrame:
         F.xxhash64("half", "other").alias("key"), "node")
 
 
-def open_tables(keys: DataFrame, groups: DataFrame | None) -> DataFrame:
+def open_tables(keys: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of tables whose sets lie in different groups: ``key``, ``node``, ``component``."""
-    placed = keys.select("key", "node", F.col("node").alias("component")) if groups is None else keys.select(
-        "key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
     return cut_lineage(placed.join(mixed.select("key"), "key"))
 
@@ -108,15 +106,15 @@ def may_link(n: str, m: str, left: str, right: str, percent: int) -> Column:
     return (F.least(n, m) >= need) & (parity_distance(left, right) <= F.col(n) + F.col(m) - 2 * need)
 
 
-def closest_leaders(tables: DataFrame, nodes: DataFrame, percent: int, draw: int) -> DataFrame:
-    """One pair for each set: itself and the closest leader of its tables outside its group, if any may link."""
-    leaders = tables.groupBy("key").agg(
-        F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(draw))).alias("_leader"))
-    pairs = tables.join(leaders, "key").where("component <> _leader.component").select(
-        F.col("_leader.node").alias("a"), F.col("node").alias("b")).distinct()
+def closest_leaders(keys: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set and, for every draw, the closest leader of its tables, if any may link."""
+    drawn = [F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(LEADERS)]
+    leaders = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_sets"), F.array(*drawn).alias("_leaders")).where("_sets > 1")
+    pairs = keys.join(leaders, "key").select(F.col("node").alias("b"), F.posexplode("_leaders").alias("draw", "a")).where(
+        "a <> b").distinct()
     x = nodes.select(F.col("node").alias("a"), F.col("n").alias("_n"), F.col("parity").alias("_x"))
     y = nodes.select(F.col("node").alias("b"), F.col("n").alias("_m"), F.col("parity").alias("_y"))
-    closest = pairs.join(x, "a").join(y, "b").where(may_link("_n", "_m", "_x", "_y", percent)).groupBy("b").agg(
+    closest = pairs.join(x, "a").join(y, "b").where(may_link("_n", "_m", "_x", "_y", percent)).groupBy("b", "draw").agg(
         F.min_by("a", F.struct(parity_distance("_x", "_y"), "a")).alias("a"))
     return closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -153,21 +151,18 @@ def near_copies(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     nodes = cut_lineage(documents.where("first is not null").dropDuplicates(["node"]).drop("doc_id"))
     texts = texts.where("doc_id is not null")
 
-    tables = open_tables(cut_lineage(table_keys(nodes)), None)
-    tried = links = spark.createDataFrame([], "a long, b long")
-    for draw in range(LEADER_ROUNDS + 1):
-        pairs = closest_leaders(tables, nodes, percent, draw) if draw < LEADER_ROUNDS else pairs_between_groups(tables, nodes, percent)
-        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = tried.union(pairs)
-        links = links.union(cut_lineage(verified_links(pairs, texts, marks, size, percent)))
-        groups = connected_components(links)
-        if draw < LEADER_ROUNDS:
-            tables = open_tables(tables, groups)
-
-    member = marks.join(groups, "node", "left").select(
-        "node", "doc_id", F.coalesce("component", "node").alias("component"))
-    least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    least = member.select("node", "component").distinct().join(least, "component").select("node", "component_id")
+    keys = cut_lineage(table_keys(nodes))
+    first = cut_lineage(closest_leaders(keys, nodes, percent))
+    groups = connected_components(verified_links(first, texts, marks, size, percent))
+    rest = pairs_between_groups(open_tables(keys, groups), nodes, percent)
+    rest = cut_lineage(rest.join(first, ["a", "b"], "left_anti"))
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(joined.union(verified_links(rest, texts, marks, size, percent)))
+
+    member = marks.groupBy("node").agg(F.min("doc_id").alias("_least")).join(groups, "node", "left").select(
+        "node", "_least", F.coalesce("component", "node").alias("component"))
+    least = member.groupBy("component").agg(F.min("_least").alias("component_id"))
+    least = member.join(least, "component").select("node", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return documents.join(least, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),

@@ -34,3 +34,17 @@ def test_null_ids_and_empty_table(documents):
     got = near_copies(documents([(None, "a b c d e f", "s"), (3, "a b c d e f", "s"), (3, "a b c d e f", "s")])).collect()
     assert sorted((str(r.doc_id), r.component_id, r.kept) for r in got) == [("3", 3, True), ("3", 3, True), ("None", None, True)]
     assert near_copies(documents([])).count() == 0
+
+
+def test_a_large_group_is_joined_in_few_jobs(spark, documents):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i], f"own{i}", *words[i + 1:]]), "s") for i in range(150)]
+    sc = spark.sparkContext
+    sc.setJobGroup("near copies", "")
+    try:
+        got = near_copies(documents(rows), percent=85).collect()
+        jobs = sc.statusTracker().getJobIdsForGroup("near copies")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.component_id for r in got} == {0}
+    assert len(jobs) < 150, len(jobs)
